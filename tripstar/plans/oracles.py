@@ -1,31 +1,50 @@
 """DuckDB SQL that states independently what each job returns.
 
-Each file in ``sql/`` is named after the job it describes. A file may start
-from the common cleaning statement ``silver_trips.sql`` (the silver rows
-of every period, written in SQL) by selecting from ``silver``.
+Each file in ``sql/`` is named after the job it describes and reads the raw
+tables under their own names. Two shared files hold common steps as common
+table expressions: ``silver_trips.sql`` (bronze, typed rows, stage and rule
+flags, fare bounds and silver rows, written in SQL from the rules) and
+``star_tables.sql`` (dimension keys and the numbered fact). A job file that
+names one of their tables gets the fragment prepended.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-SHARED = {"silver_trips", "typed_rows"}
+FRAGMENTS = {
+    "silver_trips": {"bronze", "typed", "staged", "bounds", "verdict", "judged", "silver"},
+    "star_tables": {"d_date", "d_time", "d_rate", "d_pay", "fact"},
+}
 
 
 def _read(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
+
+
+def _ctes(text: str) -> str:
+    """The CTE list of a fragment, without its leading WITH."""
+    assert text.upper().startswith("WITH ")
+    return text[5:]
 
 
 def oracle_query(name: str) -> str:
-    """The full statement for one job, with the shared cleaning steps as
-    common table expressions when the job's SQL uses them."""
-    body = _read(name).strip().rstrip(";")
-    if "silver" in body.split() or "judged" in body or "silver." in body:
-        prefix = _read("silver_trips").strip().rstrip(";")
-        return f"WITH {prefix},\n{body[len('WITH '):]}" if body.upper().startswith("WITH ") else f"WITH {prefix}\n{body}"
-    return body
+    """The full statement for one job, with the shared fragments it uses."""
+    body = _read(name)
+    words = set(re.findall(r"[A-Za-z_]+", body))
+    needed = []
+    if words & (FRAGMENTS["silver_trips"] | FRAGMENTS["star_tables"]):
+        needed.append(_ctes(_read("silver_trips")))
+    if words & FRAGMENTS["star_tables"]:
+        needed.append(_ctes(_read("star_tables")))
+    if not needed:
+        return body
+    if body.upper().startswith("WITH "):
+        return "WITH " + ",\n".join(needed + [_ctes(body)])
+    return "WITH " + ",\n".join(needed) + "\n" + body
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: oracle_query(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in SHARED}
+    return {p.stem: oracle_query(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in FRAGMENTS}

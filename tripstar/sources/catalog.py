@@ -4,39 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# Tables of each layer and whether they are partitioned on disk.
-LAYER_TABLES = {
-    "bronze": True,
-    "silver": True,
-    "dim_date": False,
-    "dim_time": False,
-    "dim_location": False,
-    "dim_rate_code": False,
-    "dim_payment_type": False,
-    "fact_trips": True,
+from tripstar.schemas import BRONZE_SCHEMA, DIMENSION_SCHEMAS, FACT_STORED_SCHEMA, SILVER_STORED_SCHEMA
+
+# Schema and partition columns of every stored table.
+LAYER_TABLES: dict[str, tuple[StructType, list[str]]] = {
+    "bronze": (BRONZE_SCHEMA, ["year", "month"]),
+    "silver": (SILVER_STORED_SCHEMA, ["year", "month"]),
+    **{name: (schema, []) for name, schema in DIMENSION_SCHEMAS.items()},
+    "fact_trips": (FACT_STORED_SCHEMA, ["pickup_month", "pickup_date"]),
 }
 
 
+def _ddl_columns(schema: StructType, partitions: list[str]) -> str:
+    fields = {f.name: f for f in schema.fields}
+    order = [n for n in fields if n not in partitions] + partitions
+    return ", ".join(f"`{n}` {fields[n].dataType.simpleString()}" for n in order)
+
+
 def register_tables(spark: SparkSession, database: str, locations: dict[str, str]) -> None:
-    """Create the database and an external Parquet table per location, then
-    discover every stored partition (also those added by later loads)."""
+    """Create the database and an external Parquet table per location with
+    its declared schema, then discover every stored partition. Calling it
+    again after a load picks up partitions that load added."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, path in locations.items():
+        schema, partitions = LAYER_TABLES[name]
         qualified = f"`{database}`.`{name}`"
         if not spark.catalog.tableExists(name, database):
-            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-        refresh_table(spark, database, name)
-
-
-def refresh_table(spark: SparkSession, database: str, name: str) -> None:
-    """Pick up new files and partitions written since the last look."""
-    qualified = f"`{database}`.`{name}`"
-    if spark.table(qualified).inputFiles() and spark.sql(f"DESCRIBE TABLE {qualified}").where(
-        F.col("col_name") == "# Partition Information"
-    ).count():
-        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(qualified)
+            partitioned = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+            spark.sql(
+                f"CREATE TABLE {qualified} ({_ddl_columns(schema, partitions)}) USING parquet"
+                f"{partitioned} LOCATION '{path}'"
+            )
+        if partitions:
+            spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(qualified)
 
 
 def table_counts(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
