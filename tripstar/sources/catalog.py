@@ -31,7 +31,7 @@ def register_tables(spark: SparkSession, database: str, locations: dict[str, str
     for name, path in locations.items():
         schema, partitions = LAYER_TABLES[name]
         qualified = f"`{database}`.`{name}`"
-        if not spark.catalog.tableExists(name, database):
+        if not spark.catalog.tableExists(f"{database}.{name}"):
             partitioned = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
             spark.sql(
                 f"CREATE TABLE {qualified} ({_ddl_columns(schema, partitions)}) USING parquet"
