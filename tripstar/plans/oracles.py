@@ -16,7 +16,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 FRAGMENTS = {
     "silver_trips": {"bronze", "typed", "staged", "bounds", "verdict", "judged", "silver"},
-    "star_tables": {"d_date", "d_time", "d_rate", "d_pay", "fact"},
+    "star_tables": {"d_date", "d_time", "d_rate", "d_pay", "fact", "silver_ordered"},
 }
 
 

@@ -12,8 +12,8 @@ d_pay AS (
   SELECT payment_type, row_number() OVER (ORDER BY payment_type COLLATE "C") AS payment_type_id
   FROM (SELECT DISTINCT payment_type FROM silver WHERE payment_type IS NOT NULL)
 ),
-fact AS (
-  SELECT row_number() OVER (ORDER BY
+silver_ordered AS (
+  SELECT s.*, row_number() OVER (ORDER BY
       s.pickup_date ASC NULLS FIRST, s.pickup_datetime ASC NULLS FIRST, s.dropoff_datetime ASC NULLS FIRST,
       s.passenger_count ASC NULLS FIRST, s.trip_distance ASC NULLS FIRST, s.rate_code COLLATE "C" ASC NULLS FIRST,
       s.pickup_location_id ASC NULLS FIRST, s.dropoff_location_id ASC NULLS FIRST,
@@ -21,11 +21,15 @@ fact AS (
       s.mta_tax ASC NULLS FIRST, s.tip_amount ASC NULLS FIRST, s.tolls_amount ASC NULLS FIRST,
       s.improvement_surcharge ASC NULLS FIRST, s.total_amount ASC NULLS FIRST,
       s.congestion_surcharge ASC NULLS FIRST, s.airport_fee ASC NULLS FIRST, s.cbd_congestion_fee ASC NULLS FIRST,
-      s.trip_duration_minutes ASC NULLS FIRST, s.pickup_hour ASC NULLS FIRST) AS trip_id,
+      s.trip_duration_minutes ASC NULLS FIRST, s.pickup_hour ASC NULLS FIRST) AS ord
+  FROM silver s
+),
+fact AS (
+  SELECT s.ord AS trip_id,
     dd.date_id, dt.time_id, s.pickup_location_id, s.dropoff_location_id, dr.rate_code_id, dp.payment_type_id,
     s.passenger_count, s.trip_distance, s.trip_duration_minutes, s.fare_amount, s.extra, s.mta_tax, s.tip_amount,
     s.tolls_amount, s.improvement_surcharge, s.total_amount, s.congestion_surcharge, s.airport_fee, s.pickup_date
-  FROM silver s
+  FROM silver_ordered s
   LEFT JOIN d_date dd USING (pickup_date)
   LEFT JOIN d_time dt USING (pickup_hour)
   LEFT JOIN d_rate dr USING (rate_code)

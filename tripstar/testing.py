@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -21,33 +20,44 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits) + 0.0
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return v
-
-
-def normalise(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
-
-
-def compare(df: DataFrame, sql: str, data_dir: str, digits: int = 6) -> list[str]:
-    """Differences between the job's rows and the SQL's rows (empty = same)."""
+def _sort_key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append((1, "NaN") if math.isnan(v) else (0, round(v, 3)))
+        elif v is None:
+            out.append((-1, ""))
+        else:
+            out.append((0, v))
+    return tuple((t, str(x)) if not isinstance(x, (int, float)) else (t, x) for t, x in out)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
+        return a.replace(tzinfo=None) == b.replace(tzinfo=None)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def compare(df: DataFrame, sql: str, data_dir: str) -> list[str]:
+    """Differences between the job's rows and the SQL's rows (empty = same).
+
+    Rows are compared as multisets: both sides are sorted, then compared
+    value by value, doubles with a relative tolerance of 1e-9.
+    """
     cols, expected = duckdb_rows(sql, data_dir)
-    problems = []
     if [c.lower() for c in cols] != [c.lower() for c in df.columns]:
-        problems.append(f"columns differ: {df.columns} vs {cols}")
-        return problems
-    got = normalise([tuple(r) for r in df.collect()], digits)
-    want = normalise(expected, digits)
-    if got != want:
-        missing = list((want - got).elements())[:3]
-        extra = list((got - want).elements())[:3]
-        problems.append(
-            f"rows differ: {sum(got.values())} vs {sum(want.values())}; missing {missing}; unexpected {extra}"
-        )
-    return problems
+        return [f"columns differ: {df.columns} vs {cols}"]
+    got = sorted((tuple(r) for r in df.collect()), key=_sort_key)
+    want = sorted(expected, key=_sort_key)
+    if len(got) != len(want):
+        return [f"row counts differ: {len(got)} vs {len(want)}"]
+    for g, w in zip(got, want):
+        if len(g) != len(w) or not all(_same(a, b) for a, b in zip(g, w)):
+            return [f"first differing row: {g} vs {w}"]
+    return []
