@@ -111,3 +111,7 @@ def rolling_7day_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_zone_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_airport_flags(silver_of(spark, data_dir))
+
+
+def tip_rate_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.tip_rate_by_zone(silver_of(spark, data_dir))

@@ -75,3 +75,7 @@ def text_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.fix_audit(raw_fixes(spark, data_dir), star_of(spark, data_dir)["fact_trips"])
+
+
+def fare_bound_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return r.fare_bound_sensitivity(_bronze(spark, data_dir))

@@ -41,7 +41,10 @@ def fact_rows(spark: SparkSession, silver: DataFrame, dims: dict[str, DataFrame]
     """One fact row per silver row, trip ids offset+1 ... in trip order."""
     keyed = lookup_keys(silver.select(*SILVER_COLUMNS), dims)
     order = [F.col(c).asc_nulls_first() for c in TRIP_ORDER]
-    return number_rows_globally(spark, keyed, order, "trip_id", offset).select(*FACT_COLUMNS)
+    numbered = number_rows_globally(spark, keyed, order, "trip_id", offset)
+    out = numbered.select(*FACT_COLUMNS)
+    out._numbering_cache = numbered._numbering_cache
+    return out
 
 
 def distinct_fixes(fixes: DataFrame) -> DataFrame:

@@ -59,8 +59,17 @@ def number_rows_globally(
     offsets = counts.select(
         "__pid", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start")
     )
-    return (
+    numbered = (
         ranged.join(bounded_broadcast(offsets), "__pid")
         .withColumn(id_col, (F.col("__start") + position + F.lit(offset + 1)).cast("long"))
         .drop("__pid", "__mid", "__start", tie)
     )
+    numbered._numbering_cache = ranged
+    return numbered
+
+
+def release_numbering(df: DataFrame) -> None:
+    """Drop the persisted rows behind a numbered frame once it is written."""
+    cached = getattr(df, "_numbering_cache", None)
+    if cached is not None:
+        cached.unpersist()

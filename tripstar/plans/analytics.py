@@ -387,3 +387,15 @@ def rolling_7day_trips(silver: DataFrame) -> DataFrame:
     window = Window.orderBy(day_number).rangeBetween(-6, 0)
     total = F.sum("trips").over(window)
     return daily.select("pickup_date", "trips", total.alias("trips_7d"), (total / 7.0).alias("avg_7d"))
+
+
+def tip_rate_by_zone(silver: DataFrame) -> DataFrame:
+    """Card trips per pickup zone: share tipped, mean tip and mean tip as a
+    fraction of the fare (over trips with a positive fare)."""
+    card = silver.where(F.col("payment_type") == "credit_card")
+    return card.groupBy("pickup_location_id").agg(
+        _trips(),
+        F.avg((F.col("tip_amount") > 0).cast("double")).alias("tipped_share"),
+        F.avg("tip_amount").alias("avg_tip"),
+        F.avg(F.when(F.col("fare_amount") > 0, F.col("tip_amount") / F.col("fare_amount"))).alias("avg_tip_fraction"),
+    )

@@ -296,3 +296,36 @@ def fix_audit(fixes: DataFrame, fact: DataFrame) -> DataFrame:
         .groupBy("status")
         .agg(F.count(F.lit(1)).alias("fixes"), F.countDistinct("trip_id").alias("trips"))
     )
+
+
+# Multiples of the zone's standard deviation compared by the sensitivity report.
+SENSITIVITY_SIGMAS = (2.0, 3.0, 4.0)
+
+
+def fare_bound_sensitivity(bronze: DataFrame, sigmas=SENSITIVITY_SIGMAS) -> DataFrame:
+    """Per period and multiple k: rows the fare rule would remove with a
+    bound of mean + k standard deviations, and zones that have a bound.
+
+    The zone statistics are computed once and broadcast (after a size
+    check); each k is a conditional count over the same joined rows.
+    """
+    from tripstar.operators.joins import checked_broadcast
+
+    judged = judge_trips(typed_trips(bronze))
+    stats = zone_fare_bounds(judged).select("year", "month", "pickup_location_id", "mean_fare", "stddev_fare")
+    rows = judged.where(F.col("ok_base") & F.col("fare_amount").isNotNull()).join(
+        checked_broadcast(stats), ["year", "month", "pickup_location_id"]
+    )
+    fare, mean, sd = F.col("fare_amount"), F.col("mean_fare"), F.col("stddev_fare")
+    per_k = rows.groupBy("year", "month").agg(
+        *[_count_if(sd.isNotNull() & (fare > mean + F.lit(k) * sd)).alias(f"k{i}") for i, k in enumerate(sigmas)]
+    )
+    zones = stats.where(F.col("stddev_fare").isNotNull()).groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("zones_with_bound")
+    )
+    items = ", ".join(f"{float(k)}D, k{i}" for i, k in enumerate(sigmas))
+    long = per_k.selectExpr("year", "month", f"stack({len(sigmas)}, {items}) as (sigmas, outliers)")
+    return long.join(zones, ["year", "month"], "left").select(
+        "year", "month", F.col("sigmas").cast("double"), "outliers",
+        F.coalesce(F.col("zones_with_bound"), F.lit(0)).cast("long").alias("zones_with_bound"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from tripstar.operators.keys import release_numbering
 from tripstar.schemas import (
     DIMENSION_SCHEMAS,
     FACT_COLUMNS,
@@ -93,6 +94,7 @@ def write_fact(fact: DataFrame, gold_path: str, mode: str) -> None:
     else:
         writer = writer.mode("append")
     writer.partitionBy("pickup_month", "pickup_date").parquet(f"{gold_path}/fact_trips")
+    release_numbering(fact)
 
 
 def replace_fact_month(fact_rows: DataFrame, gold_path: str, year: int, month: int) -> None:
@@ -108,6 +110,7 @@ def replace_fact_month(fact_rows: DataFrame, gold_path: str, year: int, month: i
         .partitionBy("pickup_date")
         .parquet(f"{gold_path}/fact_trips/pickup_month={year:04d}-{month:02d}")
     )
+    release_numbering(fact_rows)
 
 
 def is_missing_table_error(err: Exception) -> bool:
