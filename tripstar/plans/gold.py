@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,17 +39,26 @@ def load_dimensions(spark: SparkSession, silver: DataFrame, gold_path: str) -> d
 
     Only new members are written; stored ids never change. The location
     table is rewritten when a stored zone's airport flag turns true.
+
+    The four keyed dimensions draw their members from one pass over silver:
+    the distinct (date, hour, rate, payment) combinations, a table of at
+    most 31 * 24 * 6 * 5 rows per month, kept while the merges run.
     """
-    for name in DIMENSION_BUILDERS:
-        stored = scan_dimension(spark, gold_path, name)
-        if name == "dim_location":
-            merged, additions, changed = merge_locations(stored, silver)
-            if changed:
-                overwrite_small_table(merged, f"{gold_path}/{name}")
+    combos = silver.select("pickup_date", "pickup_hour", "rate_code", "payment_type").distinct()
+    combos = combos.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name in DIMENSION_BUILDERS:
+            stored = scan_dimension(spark, gold_path, name)
+            if name == "dim_location":
+                merged, additions, changed = merge_locations(stored, silver)
+                if changed:
+                    overwrite_small_table(merged, f"{gold_path}/{name}")
+                else:
+                    append_dimension(additions, gold_path, name)
             else:
-                append_dimension(additions, gold_path, name)
-        else:
-            append_dimension(new_members(stored, silver, name), gold_path, name)
+                append_dimension(new_members(stored, combos, name), gold_path, name)
+    finally:
+        combos.unpersist()
     return {name: scan_dimension(spark, gold_path, name) for name in DIMENSION_BUILDERS}
 
 
