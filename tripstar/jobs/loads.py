@@ -154,7 +154,7 @@ def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     locations = {"bronze": layout.bronze, "silver": layout.silver}
     locations.update({name: f"{layout.gold}/{name}" for name in LAYER_TABLES if name not in locations})
     database = "trips_lakehouse"
-    register(spark, database, locations)
+    register(spark, database, locations, f"{layout.root}/warehouse")
     return table_counts(spark, database, list(LAYER_TABLES))
 
 

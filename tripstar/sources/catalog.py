@@ -23,11 +23,14 @@ def _ddl_columns(schema: StructType, partitions: list[str]) -> str:
     return ", ".join(f"`{n}` {fields[n].dataType.simpleString()}" for n in order)
 
 
-def register_tables(spark: SparkSession, database: str, locations: dict[str, str]) -> None:
+def register_tables(
+    spark: SparkSession, database: str, locations: dict[str, str], database_location: str | None = None
+) -> None:
     """Create the database and an external Parquet table per location with
     its declared schema, then discover every stored partition. Calling it
     again after a load picks up partitions that load added."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     for name, path in locations.items():
         schema, partitions = LAYER_TABLES[name]
         qualified = f"`{database}`.`{name}`"
