@@ -1 +1 @@
-SELECT * FROM bronze
+SELECT * EXCLUDE (ehailFee) FROM bronze

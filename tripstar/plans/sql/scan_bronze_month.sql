@@ -1 +1 @@
-SELECT * EXCLUDE (year, month) FROM bronze WHERE year = '2024' AND month = '11'
+SELECT * EXCLUDE (year, month, ehailFee) FROM bronze WHERE year = '2024' AND month = '11'

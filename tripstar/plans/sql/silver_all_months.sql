@@ -1 +1 @@
-SELECT * EXCLUDE (period_year, period_month) FROM silver
+SELECT * EXCLUDE (period_year, period_month, ehail_fee) FROM silver

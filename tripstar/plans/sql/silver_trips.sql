@@ -2,7 +2,7 @@ WITH bronze AS (
   SELECT *,
     regexp_extract(source_file, '_([0-9]{4})-(0[1-9]|1[0-2])\.parquet$', 1) AS year,
     regexp_extract(source_file, '_([0-9]{4})-(0[1-9]|1[0-2])\.parquet$', 2) AS month
-  FROM trip_records
+  FROM raw_feed
 ),
 typed AS (
   SELECT year, month, VendorID AS vendor_id,
@@ -24,7 +24,8 @@ typed AS (
     CASE WHEN CAST(total_amount AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE total_amount END AS total_amount,
     CASE WHEN CAST(congestion_surcharge AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE congestion_surcharge END AS congestion_surcharge,
     CASE WHEN CAST(Airport_fee AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE Airport_fee END AS airport_fee,
-    CASE WHEN CAST(cbd_congestion_fee AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE cbd_congestion_fee END AS cbd_congestion_fee
+    CASE WHEN CAST(cbd_congestion_fee AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE cbd_congestion_fee END AS cbd_congestion_fee,
+    ehailFee AS ehail_fee
   FROM bronze
 ),
 staged AS (
@@ -80,7 +81,7 @@ silver AS (
     CASE payment_type WHEN 1 THEN 'credit_card' WHEN 2 THEN 'cash' WHEN 3 THEN 'no_charge'
       WHEN 5 THEN 'unknown' WHEN 6 THEN 'voided' END AS payment_type,
     fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
-    congestion_surcharge, airport_fee, cbd_congestion_fee, trip_duration_minutes,
+    congestion_surcharge, airport_fee, cbd_congestion_fee, ehail_fee, trip_duration_minutes,
     CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
     CAST(pickup_datetime AS DATE) AS pickup_date,
     year AS period_year, month AS period_month
