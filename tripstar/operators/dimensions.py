@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.codes import is_cancellation
 from tripstar.functions.timeparts import calendar_parts
-from tripstar.operators.keys import max_id, number_members
+from tripstar.operators.keys import max_id_subquery, number_members
 
 # Natural key and surrogate key of each keyed dimension.
 DIMENSION_KEYS = {
@@ -132,7 +132,7 @@ def new_members(stored: DataFrame, silver: DataFrame, name: str) -> DataFrame:
     and no natural key is stored twice."""
     key, id_col = DIMENSION_KEYS[name]
     fresh = MEMBER_BUILDERS[name](silver).join(stored.select(key), key, "left_anti")
-    numbered = number_members(fresh, [key], id_col, max_id(stored, id_col))
+    numbered = number_members(fresh, [key], id_col, max_id_subquery(stored, id_col))
     return numbered.select(*stored.columns)
 
 

@@ -14,12 +14,19 @@ def max_id(df: DataFrame, col: str) -> int:
     return int(df.agg(F.coalesce(F.max(col), F.lit(0))).collect()[0][0])
 
 
-def number_members(members: DataFrame, order: list[str], id_col: str, offset: int = 0) -> DataFrame:
+def number_members(members: DataFrame, order: list[str], id_col: str, offset: int | Column = 0) -> DataFrame:
     """Number the rows of a small member table offset+1, offset+2, ... in
     ``order``. Dimension member tables are small (one row per date, hour,
-    label or zone), so a single ordered window is appropriate here."""
+    label or zone), so a single ordered window is appropriate here. The
+    offset may be a scalar subquery, so no separate job fetches it."""
     w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return members.withColumn(id_col, (F.row_number().over(w) + F.lit(offset)).cast("long"))
+    start = offset if isinstance(offset, Column) else F.lit(offset)
+    return members.withColumn(id_col, (F.row_number().over(w) + start).cast("long"))
+
+
+def max_id_subquery(df: DataFrame, col: str) -> Column:
+    """Largest key of a table (0 when empty) as a scalar subquery."""
+    return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("long")).scalar()
 
 
 def number_rows_globally(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from tripstar.operators.joins import release_lookups
 from tripstar.operators.keys import release_numbering
 from tripstar.schemas import (
     DIMENSION_SCHEMAS,
@@ -51,6 +52,7 @@ def write_silver(silver_with_period: DataFrame, silver_path: str) -> None:
         .partitionBy("year", "month")
         .parquet(silver_path)
     )
+    release_lookups()
 
 
 def scan_silver(spark: SparkSession, silver_path: str, with_period: bool = False) -> DataFrame:
@@ -95,6 +97,7 @@ def write_fact(fact: DataFrame, gold_path: str, mode: str) -> None:
         writer = writer.mode("append")
     writer.partitionBy("pickup_month", "pickup_date").parquet(f"{gold_path}/fact_trips")
     release_numbering(fact)
+    release_lookups()
 
 
 def replace_fact_month(fact_rows: DataFrame, gold_path: str, year: int, month: int) -> None:
@@ -111,6 +114,7 @@ def replace_fact_month(fact_rows: DataFrame, gold_path: str, year: int, month: i
         .parquet(f"{gold_path}/fact_trips/pickup_month={year:04d}-{month:02d}")
     )
     release_numbering(fact_rows)
+    release_lookups()
 
 
 def is_missing_table_error(err: Exception) -> bool:
