@@ -78,3 +78,18 @@ def test_upsert_is_idempotent_and_touches_only_fixed_dates(spark, small_dir):
     assert once.exceptAll(twice).count() == 0 and twice.count() == before.count()
     diff_dates = before.exceptAll(once).select("pickup_date").distinct().count()
     assert diff_dates <= changed
+
+
+def test_reconciliation_shows_rows_an_incremental_load_skipped(spark, small_dir):
+    from tripstar.plans.reports import load_reconciliation
+
+    layout = fresh_layout(spark, "test-reconcile")
+    silver = silver_of(spark, small_dir, with_period=True)
+    g.incremental_gold(spark, sc.in_periods(silver, [(2024, 9)]), layout.gold)
+    g.incremental_gold(spark, sc.in_periods(silver, [(2024, 8), (2024, 9)]), layout.gold)
+    report = {
+        (r["year"], r["month"]): r
+        for r in load_reconciliation(sc.in_periods(silver, [(2024, 8), (2024, 9)]), scan_fact(spark, layout.gold)).collect()
+    }
+    assert report[(2024, 9)]["missing_rows"] == 0
+    assert report[(2024, 8)]["missing_rows"] == report[(2024, 8)]["silver_rows"] > 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstar.jobs.lakehouse import raw_arrivals, raw_fixes, raw_text, raw_trips, shared_layers, star_of
+from tripstar.jobs.lakehouse import raw_arrivals, raw_fixes, raw_text, raw_trips, shared_layers, silver_of, star_of
 from tripstar.plans import reports as r
 from tripstar.sources.bronze import scan_bronze
 
@@ -79,3 +79,7 @@ def fix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_bound_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.fare_bound_sensitivity(_bronze(spark, data_dir))
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return r.load_reconciliation(silver_of(spark, data_dir), star_of(spark, data_dir)["fact_trips"])

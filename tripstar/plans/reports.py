@@ -329,3 +329,30 @@ def fare_bound_sensitivity(bronze: DataFrame, sigmas=SENSITIVITY_SIGMAS) -> Data
         "year", "month", F.col("sigmas").cast("double"), "outliers",
         F.coalesce(F.col("zones_with_bound"), F.lit(0)).cast("long").alias("zones_with_bound"),
     )
+
+
+def load_reconciliation(silver: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per pickup month: rows and revenue in silver against the fact table.
+
+    Both sides are aggregated to one row per month before they are joined,
+    so the check costs two scans and no large shuffle. A month the star is
+    missing rows for (for instance rows an incremental load skipped because
+    they were dated before its mark) shows a positive missing_rows.
+    """
+    def monthly(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy(
+            F.year("pickup_date").alias("year"), F.month("pickup_date").alias("month")
+        ).agg(F.count(F.lit(1)).alias(f"{prefix}_rows"), F.sum("total_amount").alias(f"{prefix}_revenue"))
+
+    joined = monthly(silver, "silver").join(monthly(fact, "fact"), ["year", "month"], "full_outer")
+    silver_rows = F.coalesce(F.col("silver_rows"), F.lit(0))
+    fact_rows = F.coalesce(F.col("fact_rows"), F.lit(0))
+    return joined.select(
+        "year",
+        "month",
+        silver_rows.alias("silver_rows"),
+        fact_rows.alias("fact_rows"),
+        (silver_rows - fact_rows).alias("missing_rows"),
+        F.coalesce(F.col("silver_revenue"), F.lit(0.0)).alias("silver_revenue"),
+        F.coalesce(F.col("fact_revenue"), F.lit(0.0)).alias("fact_revenue"),
+    )
