@@ -107,7 +107,7 @@ def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month in order of first arrival into an empty star, then
     October 2024 once more."""
     layout = _landed(spark, data_dir, "bronze-to-gold")
-    present = sc.stored_periods(scan_bronze(spark, layout.bronze))
+    present = sc.stored_periods(spark, layout.bronze)
     order = sc.periods_in_arrival_order(raw_arrivals(spark, data_dir), present) + [(2024, 10)]
     sc.reload_periods(spark, layout.bronze, layout.silver, layout.gold, order)
     return scan_fact(spark, layout.gold)
@@ -118,7 +118,7 @@ def reload_republished_months(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = _landed(spark, data_dir, "reload")
     s.silver_all_months(spark, layout.bronze, layout.silver)
     g.gold_full_load(spark, scan_silver(spark, layout.silver), layout.gold)
-    present = set(sc.stored_periods(scan_bronze(spark, layout.bronze)))
+    present = set(sc.stored_periods(spark, layout.bronze))
     again = [p for p in sc.republished_periods(raw_arrivals(spark, data_dir)) if p in present]
     sc.reload_periods(spark, layout.bronze, layout.silver, layout.gold, again)
     return scan_fact(spark, layout.gold)
@@ -127,7 +127,8 @@ def reload_republished_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_backfill_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = fresh_layout(spark, "backfill")
     silver = silver_of(spark, data_dir, with_period=True)
-    order = sc.periods_in_arrival_order(raw_arrivals(spark, data_dir), sc.stored_periods(silver))
+    present = sc.stored_periods(spark, shared_layers(spark, data_dir).silver)
+    order = sc.periods_in_arrival_order(raw_arrivals(spark, data_dir), present)
     runs = sc.backfill_sequence(spark, silver, layout.gold, order)
     return spark.createDataFrame(
         runs, "run_no int, year int, month int, loaded_rows bigint, fact_rows bigint, max_trip_id bigint"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -21,6 +22,7 @@ from tripstar.sources.tables import (
     scan_dimension,
     scan_fact,
     scan_silver,
+    stored_fact_dates,
     table_exists,
     write_fact,
 )
@@ -62,9 +64,13 @@ def load_dimensions(spark: SparkSession, silver: DataFrame, gold_path: str) -> d
     return {name: scan_dimension(spark, gold_path, name) for name in DIMENSION_BUILDERS}
 
 
-def high_water_mark(fact: DataFrame):
-    """Latest loaded pickup date, or None for an empty table."""
-    return fact.agg(F.max("pickup_date")).collect()[0][0]
+def high_water_mark(spark: SparkSession, gold_path: str):
+    """Latest loaded pickup date, or None for an empty or missing fact.
+
+    Read from the fact's partition folder names, so no data file is opened.
+    """
+    dates = stored_fact_dates(spark, gold_path)
+    return datetime.date.fromisoformat(dates[-1]) if dates else None
 
 
 def gold_full_load(
@@ -106,9 +112,8 @@ def incremental_gold(spark: SparkSession, silver_with_period: DataFrame, gold_pa
     numbered above the largest stored trip id. Rows dated on or before the
     mark never load, so a rerun adds nothing.
     """
-    fact = scan_fact(spark, gold_path)
-    mark = high_water_mark(fact)
-    offset = max_id(fact, "trip_id")
+    mark = high_water_mark(spark, gold_path)
+    offset = max_id(scan_fact(spark, gold_path), "trip_id")
     fresh = silver_after(silver_with_period, mark).drop("year", "month")
     fresh = fresh.checkpoint(eager=True)
     rows = fresh.count()

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.periods import file_name, is_monthly_file, period_month_text, period_year_text
 from tripstar.operators.keys import max_id
-from tripstar.plans.gold import bronze_to_gold, gold_full_load, incremental_gold, read_star
+from tripstar.plans.gold import bronze_to_gold, gold_full_load, high_water_mark, incremental_gold, read_star
 from tripstar.schemas import GOLD_TABLES
-from tripstar.sources.tables import scan_fact
+from tripstar.sources.tables import partition_values, scan_fact
 
 
 def arrival_periods(arrivals: DataFrame) -> DataFrame:
@@ -47,9 +47,10 @@ def republished_periods(arrivals: DataFrame) -> list[tuple[int, int]]:
     return sorted((r["year"], r["month"]) for r in rows)
 
 
-def stored_periods(bronze: DataFrame) -> list[tuple[int, int]]:
-    """The (year, month) partitions present in a bronze or silver table."""
-    return sorted((int(r[0]), int(r[1])) for r in bronze.select("year", "month").distinct().collect())
+def stored_periods(spark: SparkSession, table_path: str) -> list[tuple[int, int]]:
+    """The (year, month) partitions present in a bronze or silver table,
+    from its folder names."""
+    return [(int(y), int(m)) for y, m in partition_values(spark, table_path, ["year", "month"])]
 
 
 def in_periods(df: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
@@ -112,7 +113,7 @@ def load_state(spark: SparkSession, gold_path: str) -> DataFrame:
     """Latest loaded pickup date and the largest id of every keyed table,
     each read from the stored table as a single value (0 when empty)."""
     star = read_star(spark, gold_path)
-    mark = star["fact_trips"].agg(F.max("pickup_date")).collect()[0][0]
+    mark = high_water_mark(spark, gold_path)
     ids = [
         max_id(star["fact_trips"], "trip_id"),
         max_id(star["dim_date"], "date_id"),

@@ -37,6 +37,40 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def partition_values(spark: SparkSession, path: str, keys: list[str]) -> list[tuple[str, ...]]:
+    """Values of the partition folders ``k1=v1/k2=v2/...`` below a table
+    path that hold data files, read from folder names only (no file is
+    opened, whatever the table's size)."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    pattern = "/".join(f"{k}=*" for k in keys)
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{pattern}")) or []
+    values = []
+    for status in statuses:
+        if not status.isDirectory():
+            continue
+        leaf = status.getPath()
+        has_data = any(
+            not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(leaf) if f.isFile()
+        )
+        if not has_data:
+            continue
+        parts, node = [], leaf
+        for _ in keys:
+            parts.append(node.getName().split("=", 1)[1])
+            node = node.getParent()
+        values.append(tuple(reversed(parts)))
+    return sorted(values)
+
+
+def stored_fact_dates(spark: SparkSession, gold_path: str) -> list[str]:
+    """Pickup dates present in the stored fact, from its folder names."""
+    return [v[1] for v in partition_values(spark, f"{gold_path}/fact_trips", ["pickup_month", "pickup_date"])]
+
+
 def scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored table, or an empty table of the same schema when missing."""
     if table_exists(spark, path):
