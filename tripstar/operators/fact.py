@@ -71,7 +71,8 @@ def classify_fixes(fixes: DataFrame, fact: DataFrame) -> DataFrame:
     """Give every distinct fix one status: null_trip, unmatched, applied
     (the winning fix of its trip) or superseded."""
     distinct = distinct_fixes(fixes)
-    known = fact.select("trip_id").join(distinct.select("trip_id").distinct(), "trip_id", "left_semi")
+    fixed_ids = checked_broadcast(distinct.select("trip_id").where(F.col("trip_id").isNotNull()).distinct())
+    known = fact.select("trip_id").join(fixed_ids, "trip_id", "left_semi")
     known = known.withColumn("__known", F.lit(True))
     winners = winning_fixes(distinct).select("trip_id", F.col("fix_id").alias("__winner"))
     return (
@@ -91,8 +92,10 @@ def classify_fixes(fixes: DataFrame, fact: DataFrame) -> DataFrame:
 def corrected_trips(fact: DataFrame, winners: DataFrame) -> DataFrame:
     """Fact rows that a winning fix actually changes, with the new values.
 
-    A NULL in a fix keeps the stored value."""
-    w = winners.select("trip_id", *[F.col(c).alias(f"fix_{c}") for c in CORRECTABLE_COLUMNS])
+    A NULL in a fix keeps the stored value. The winning fixes are
+    broadcast after a size check, so the fact is read once and not
+    shuffled; beyond the limit the join falls back to a shuffle join."""
+    w = checked_broadcast(winners.select("trip_id", *[F.col(c).alias(f"fix_{c}") for c in CORRECTABLE_COLUMNS]))
     joined = fact.join(w, "trip_id", "inner")
     new_values = {c: F.coalesce(F.col(f"fix_{c}"), F.col(c)) for c in CORRECTABLE_COLUMNS}
     changed = F.lit(False)
