@@ -93,3 +93,20 @@ def test_reconciliation_shows_rows_an_incremental_load_skipped(spark, small_dir)
     }
     assert report[(2024, 9)]["missing_rows"] == 0
     assert report[(2024, 8)]["missing_rows"] == report[(2024, 8)]["silver_rows"] > 0
+
+
+def test_registration_discovers_partitions_of_later_loads(spark, small_dir):
+    from tripstar.sources.catalog import register_tables
+
+    layout = fresh_layout(spark, "test-catalog")
+    raw = raw_trips(spark, small_dir)
+    first = raw.where(F.col("source_file") == "yellow_tripdata_2024-07.parquet")
+    land_monthly_files(first, layout.bronze)
+    register_tables(spark, "test_catalog", {"bronze": layout.bronze}, f"{layout.root}/warehouse")
+    assert spark.table("test_catalog.bronze").count() == first.count()
+    second = raw.where(F.col("source_file") == "yellow_tripdata_2024-08.parquet")
+    land_monthly_files(second, layout.bronze)
+    register_tables(spark, "test_catalog", {"bronze": layout.bronze}, f"{layout.root}/warehouse")
+    assert spark.table("test_catalog.bronze").count() == first.count() + second.count()
+    months = {r[0] for r in spark.sql("SHOW PARTITIONS test_catalog.bronze").collect()}
+    assert months == {"year=2024/month=07", "year=2024/month=08"}

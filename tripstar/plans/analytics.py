@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstar.functions.timeparts import calendar_parts
 
 def _trips():
     return F.count(F.lit(1)).alias("trips")

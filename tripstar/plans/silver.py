@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripstar.operators.clean import silver_rows
 from tripstar.schemas import SILVER_WITH_TEXT_COLUMNS, TEXT_EXTRA_COLUMNS
