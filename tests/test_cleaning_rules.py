@@ -173,3 +173,24 @@ def test_result_does_not_depend_on_partitioning(spark, small_dir):
     many = silver_rows(bronze.repartition(13)).select(F.count(F.lit(1)), F.sum("total_amount")).collect()[0]
     assert one[0] == many[0]
     assert abs(one[1] - many[1]) < 1e-6
+
+
+def test_single_rule_filters_agree_with_the_chain(spark, small_dir):
+    """Applying the named filters one after another gives silver's rows."""
+    from tripstar.jobs.lakehouse import raw_trips
+    from tripstar.operators import clean as c
+    from tripstar.sources.bronze import with_file_period
+
+    bronze = with_file_period(raw_trips(spark, small_dir))
+    typed = c.typed_trips(bronze)
+    base = c.filter_period(c.drop_null_keys(c.filter_time_order(typed)))
+    bounded = c.attach_fare_bounds(c.judge_trips(typed))
+    stepwise = c.filter_duration(
+        c.filter_rate_code(
+            c.filter_payment_type(
+                c.filter_passengers(c.filter_non_negative(c.filter_distance(c.filter_fare_outliers(bounded.where("ok_base")))))
+            )
+        )
+    )
+    assert base.count() == bounded.where("ok_base").count()
+    assert stepwise.count() == silver_rows(bronze).count()

@@ -126,40 +126,148 @@ def _holds(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+# Conditions of each stage and rule, on typed trip columns. Each is true
+# when the row passes; NULL inputs fail.
+
+
+def time_order_ok() -> Column:
+    return _holds(F.col("pickup_datetime") < F.col("dropoff_datetime"))
+
+
+def keys_present(cols=KEY_COLUMNS) -> Column:
+    present = F.lit(True)
+    for k in cols:
+        present = present & F.col(k).isNotNull()
+    return present
+
+
+def in_file_period() -> Column:
+    """Pickup in the (year, month) of the file the row came in."""
+    return _holds(in_period(F.col("pickup_datetime"), F.col("year").cast("int"), F.col("month").cast("int")))
+
+
+def distance_ok(lo: float = DISTANCE_RANGE[0], hi: float = DISTANCE_RANGE[1]) -> Column:
+    return _holds(F.col("trip_distance").between(lo, hi))
+
+
+def non_negative(col: str) -> Column:
+    return _holds(F.col(col) >= 0)
+
+
+def passengers_ok(lo: int = PASSENGER_RANGE[0], hi: int = PASSENGER_RANGE[1]) -> Column:
+    """lo..hi riders, or none at all on a no-charge trip."""
+    passengers = F.col("passenger_count")
+    return _holds(passengers.between(lo, hi) | ((passengers == 0) & (F.col("payment_type") == codes.NO_CHARGE)))
+
+
+def payment_code_ok() -> Column:
+    return _holds(F.col("payment_type").between(1, 6))
+
+
+def not_dispute() -> Column:
+    return _holds(F.col("payment_type") != codes.DISPUTE)
+
+
+def rate_code_ok() -> Column:
+    return _holds(F.col("rate_code").isin(*[float(k) for k in codes.RATE_CODE_LABELS]))
+
+
+def duration_ok(lo: float = DURATION_RANGE[0], hi: float = DURATION_RANGE[1]) -> Column:
+    return _holds(F.col("trip_duration_minutes").between(lo, hi))
+
+
+def fare_within_bound() -> Column:
+    """Needs the zone's stddev_fare and upper_bound (``attach_fare_bounds``)."""
+    fare = F.col("fare_amount")
+    return _holds(fare.isNotNull() & ((F.col("stddev_fare") == 0) | (fare <= F.col("upper_bound"))))
+
+
+def with_duration(df: DataFrame) -> DataFrame:
+    return df.withColumn(
+        "trip_duration_minutes", trip_duration_minutes(F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    )
+
+
 def judge_trips(typed: DataFrame) -> DataFrame:
     """Add the stage and rule flags (true = passes) and the duration.
 
     ``typed`` carries year and month strings of the period each row was
     filed under. The fare bound flag is added by ``attach_fare_bounds``.
     """
-    c = F.col
-    keys_present = F.lit(True)
-    for k in KEY_COLUMNS:
-        keys_present = keys_present & c(k).isNotNull()
-    duration = trip_duration_minutes(c("pickup_datetime"), c("dropoff_datetime"))
-    passengers = c("passenger_count")
-    payment = c("payment_type")
-    return typed.withColumns(
-        {
-            "trip_duration_minutes": duration,
-            "ok_time_order": _holds(c("pickup_datetime") < c("dropoff_datetime")),
-            "ok_null_keys": keys_present,
-            "ok_period": _holds(
-                in_period(c("pickup_datetime"), c("year").cast("int"), c("month").cast("int"))
-            ),
-            "ok_distance": _holds(c("trip_distance").between(*DISTANCE_RANGE)),
-            "ok_negative_fare": _holds(c("fare_amount") >= 0),
-            "ok_negative_tip": _holds(c("tip_amount") >= 0),
-            "ok_negative_total": _holds(c("total_amount") >= 0),
-            "ok_passengers": _holds(
-                passengers.between(*PASSENGER_RANGE) | ((passengers == 0) & (payment == codes.NO_CHARGE))
-            ),
-            "ok_payment_code": _holds(payment.between(1, 6)),
-            "ok_dispute": _holds(payment != codes.DISPUTE),
-            "ok_rate_code": _holds(c("rate_code").isin(*[float(k) for k in codes.RATE_CODE_LABELS])),
-            "ok_duration": _holds(duration.between(*DURATION_RANGE)),
-        }
-    ).withColumn("ok_base", c("ok_time_order") & c("ok_null_keys") & c("ok_period"))
+    return (
+        with_duration(typed)
+        .withColumns(
+            {
+                "ok_time_order": time_order_ok(),
+                "ok_null_keys": keys_present(),
+                "ok_period": in_file_period(),
+                "ok_distance": distance_ok(),
+                "ok_negative_fare": non_negative("fare_amount"),
+                "ok_negative_tip": non_negative("tip_amount"),
+                "ok_negative_total": non_negative("total_amount"),
+                "ok_passengers": passengers_ok(),
+                "ok_payment_code": payment_code_ok(),
+                "ok_dispute": not_dispute(),
+                "ok_rate_code": rate_code_ok(),
+                "ok_duration": duration_ok(),
+            }
+        )
+        .withColumn("ok_base", F.col("ok_time_order") & F.col("ok_null_keys") & F.col("ok_period"))
+    )
+
+
+# The same rules as single-purpose filters over typed trips, for jobs that
+# apply them one at a time.
+
+
+def filter_time_order(df: DataFrame) -> DataFrame:
+    return df.where(time_order_ok())
+
+
+def drop_null_keys(df: DataFrame, cols=KEY_COLUMNS) -> DataFrame:
+    return df.where(keys_present(cols))
+
+
+def filter_period(df: DataFrame) -> DataFrame:
+    return df.where(in_file_period())
+
+
+def filter_distance(df: DataFrame, lo: float = DISTANCE_RANGE[0], hi: float = DISTANCE_RANGE[1]) -> DataFrame:
+    return df.where(distance_ok(lo, hi))
+
+
+def filter_non_negative(df: DataFrame, cols=("fare_amount", "tip_amount", "total_amount")) -> DataFrame:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & non_negative(c)
+    return df.where(cond)
+
+
+def filter_passengers(df: DataFrame, lo: int = PASSENGER_RANGE[0], hi: int = PASSENGER_RANGE[1]) -> DataFrame:
+    return df.where(passengers_ok(lo, hi))
+
+
+def filter_payment_type(df: DataFrame) -> DataFrame:
+    return df.where(payment_code_ok() & not_dispute())
+
+
+def filter_rate_code(df: DataFrame) -> DataFrame:
+    return df.where(rate_code_ok())
+
+
+def filter_duration(df: DataFrame, lo: float = DURATION_RANGE[0], hi: float = DURATION_RANGE[1]) -> DataFrame:
+    if "trip_duration_minutes" not in df.columns:
+        df = with_duration(df)
+    return df.where(duration_ok(lo, hi))
+
+
+def filter_fare_outliers(df: DataFrame) -> DataFrame:
+    """Rows at or below their zone's fare bound (after ``attach_fare_bounds``)."""
+    return df.where(fare_within_bound())
+
+
+def filter_unmapped(df: DataFrame, col: str) -> DataFrame:
+    return df.where(F.col(col).isNotNull())
 
 
 def zone_fare_bounds(judged: DataFrame, sigmas: float = FARE_BOUND_SIGMAS) -> DataFrame:
@@ -192,11 +300,7 @@ def attach_fare_bounds(judged: DataFrame, bounds: DataFrame | None = None) -> Da
         bounds = zone_fare_bounds(judged)
     lookup = checked_broadcast(bounds.select("year", "month", "pickup_location_id", "stddev_fare", "upper_bound"))
     joined = judged.join(lookup, ["year", "month", "pickup_location_id"], "left")
-    fare = F.col("fare_amount")
-    return joined.withColumn(
-        "ok_fare_bound",
-        _holds(fare.isNotNull() & ((F.col("stddev_fare") == 0) | (fare <= F.col("upper_bound")))),
-    )
+    return joined.withColumn("ok_fare_bound", fare_within_bound())
 
 
 def all_rules_pass() -> Column:
@@ -209,17 +313,15 @@ def all_rules_pass() -> Column:
 def derive_and_decode(kept: DataFrame) -> DataFrame:
     """Add pickup hour and date and replace codes by their labels; rows
     whose rate code has no label are dropped."""
-    return (
-        kept.withColumns(
-            {
-                "pickup_hour": F.hour("pickup_datetime"),
-                "pickup_date": F.to_date("pickup_datetime"),
-                "rate_code": codes.rate_code_label(F.col("rate_code")),
-                "payment_type": codes.payment_type_label(F.col("payment_type")),
-            }
-        )
-        .where(F.col("rate_code").isNotNull())
+    decoded = kept.withColumns(
+        {
+            "pickup_hour": F.hour("pickup_datetime"),
+            "pickup_date": F.to_date("pickup_datetime"),
+            "rate_code": codes.rate_code_label(F.col("rate_code")),
+            "payment_type": codes.payment_type_label(F.col("payment_type")),
+        }
     )
+    return filter_unmapped(decoded, "rate_code")
 
 
 def silver_rows(bronze: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
