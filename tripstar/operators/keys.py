@@ -46,8 +46,12 @@ def number_rows_globally(
     Each partition's row count gives a running offset over a table of one
     row per partition, which is bounded and broadcast; a row's id is that
     offset plus its position inside its partition.
+
+    The number of range partitions follows the input: at least as many as
+    the input has splits (each sized by spark.sql.files.maxPartitionBytes),
+    so a partition stays about one split's size however large the load.
     """
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     tie = "__tie"
     keys = order + [F.col(tie)]
     ranged = (
