@@ -30,16 +30,15 @@ def ingest_on_arrival(
     the same tables."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            periods = periods_in(batch)
-            if not periods:
-                return
-            land_monthly_files(batch, bronze_path)
-            for year, month in periods:
-                bronze_to_gold(spark, bronze_path, silver_path, gold_path, year, month)
-        finally:
-            batch.unpersist()
+        # The batch is not cached: listing its periods and checking its file
+        # names read only the source_file column, and the landing write reads
+        # the files once.
+        periods = periods_in(batch)
+        if not periods:
+            return
+        land_monthly_files(batch, bronze_path)
+        for year, month in periods:
+            bronze_to_gold(spark, bronze_path, silver_path, gold_path, year, month)
 
     query = (
         stream.writeStream.foreachBatch(process)
