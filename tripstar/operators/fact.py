@@ -18,14 +18,23 @@ TRIP_ORDER = ["pickup_date", "pickup_datetime"] + [
 CORRECTABLE_COLUMNS = ["fare_amount", "tip_amount", "tolls_amount", "total_amount"]
 
 
-def lookup_keys(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def lookup_keys(silver: DataFrame, dims: dict[str, DataFrame], month=None) -> DataFrame:
     """Attach date_id, time_id, rate_code_id and payment_type_id.
 
     Hours, rate labels and payment labels are bounded code sets (at most 24,
-    6 and 5 rows) and are broadcast as such; the date dimension grows with
-    the loaded span, so its size is checked before it is broadcast.
+    6 and 5 rows) and are broadcast as such. The date dimension grows with
+    the loaded span: for a load of one ``month`` (year, month) only that
+    month's dates (at most 31) are looked up; otherwise its size is checked
+    before it is broadcast.
     """
-    dates = checked_broadcast(dims["dim_date"].select("pickup_date", "date_id"))
+    dates = dims["dim_date"].select("pickup_date", "date_id")
+    if month is None:
+        dates = checked_broadcast(dates)
+    else:
+        year, mon = month
+        dates = bounded_broadcast(
+            dates.where((F.year("pickup_date") == year) & (F.month("pickup_date") == mon))
+        )
     hours = bounded_broadcast(dims["dim_time"].select("pickup_hour", "time_id"))
     rates = bounded_broadcast(dims["dim_rate_code"].select("rate_code", "rate_code_id"))
     payments = bounded_broadcast(dims["dim_payment_type"].select("payment_type", "payment_type_id"))
@@ -37,9 +46,13 @@ def lookup_keys(silver: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def fact_rows(spark: SparkSession, silver: DataFrame, dims: dict[str, DataFrame], offset: int = 0) -> DataFrame:
-    """One fact row per silver row, trip ids offset+1 ... in trip order."""
-    keyed = lookup_keys(silver.select(*SILVER_COLUMNS), dims)
+def fact_rows(
+    spark: SparkSession, silver: DataFrame, dims: dict[str, DataFrame], offset: int = 0, month=None
+) -> DataFrame:
+    """One fact row per silver row, trip ids offset+1 ... in trip order.
+
+    ``month`` (year, month) tells that every row has its pickup in that month."""
+    keyed = lookup_keys(silver.select(*SILVER_COLUMNS), dims, month)
     order = [F.col(c).asc_nulls_first() for c in TRIP_ORDER]
     numbered = number_rows_globally(spark, keyed, order, "trip_id", offset)
     out = numbered.select(*FACT_COLUMNS)

@@ -140,7 +140,7 @@ def bronze_to_gold(
     period = period.drop("year", "month")
     dims = load_dimensions(spark, period, gold_path)
     offset = max_id(scan_fact(spark, gold_path), "trip_id")
-    replace_fact_month(fact_rows(spark, period, dims, offset), gold_path, year, month)
+    replace_fact_month(fact_rows(spark, period, dims, offset, month=(year, month)), gold_path, year, month)
 
 
 def upsert_fact(spark: SparkSession, fixes: DataFrame, gold_path: str) -> int:
