@@ -110,3 +110,33 @@ def test_registration_discovers_partitions_of_later_loads(spark, small_dir):
     assert spark.table("test_catalog.bronze").count() == first.count() + second.count()
     months = {r[0] for r in spark.sql("SHOW PARTITIONS test_catalog.bronze").collect()}
     assert months == {"year=2024/month=07", "year=2024/month=08"}
+
+
+def test_zone_flag_turning_true_rewrites_its_single_row(spark):
+    import datetime as dt
+
+    from tripstar.schemas import SILVER_STORED_SCHEMA
+
+    def trip(day, zone, fee, month):
+        t = dt.datetime(2024, month, day, 9, 0)
+        values = dict(
+            pickup_datetime=t, dropoff_datetime=t + dt.timedelta(minutes=10), passenger_count=1, trip_distance=1.0,
+            rate_code="standard_rate", pickup_location_id=zone, dropoff_location_id=7, payment_type="credit_card",
+            fare_amount=10.0, extra=0.0, mta_tax=0.5, tip_amount=1.0, tolls_amount=0.0, improvement_surcharge=1.0,
+            total_amount=12.5, congestion_surcharge=0.0, airport_fee=fee, cbd_congestion_fee=None,
+            trip_duration_minutes=10.0, pickup_hour=9, pickup_date=t.date(), year="2024", month=f"{month:02d}",
+        )
+        return tuple(values[c] for c in SILVER_STORED_SCHEMA.fieldNames())
+
+    silver = spark.createDataFrame(
+        [trip(3, 40, 0.0, 7), trip(4, 41, None, 7), trip(5, 40, 1.75, 8), trip(6, 42, 0.0, 8)], SILVER_STORED_SCHEMA
+    )
+    layout = fresh_layout(spark, "test-flag")
+    g.incremental_gold(spark, silver.where("month = '07'"), layout.gold)
+    before = {r[0]: r[1] for r in scan_dimension(spark, layout.gold, "dim_location").collect()}
+    g.incremental_gold(spark, silver, layout.gold)
+    rows = scan_dimension(spark, layout.gold, "dim_location").collect()
+    after = {r[0]: r[1] for r in rows}
+    assert before == {40: False, 41: False, 7: False}
+    assert len(rows) == len(after) == 4
+    assert after == {40: True, 41: False, 42: False, 7: True}

@@ -136,12 +136,13 @@ def new_members(stored: DataFrame, silver: DataFrame, name: str) -> DataFrame:
     return numbered.select(*stored.columns)
 
 
-def merge_locations(stored: DataFrame, silver: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
+def merge_locations(stored: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
     """Merge zones: new zones are added and a stored flag becomes old OR new.
 
-    Returns (merged table, rows to append, whether a stored flag changed;
-    when it did, the small table has to be rewritten)."""
-    new = location_members(silver).withColumnRenamed("is_airport", "new_flag")
+    ``members`` is ``location_members`` of the rows being loaded. Returns
+    (merged table, rows to append, whether a stored flag changed; when it
+    did, the small table has to be rewritten)."""
+    new = members.withColumnRenamed("is_airport", "new_flag")
     joined = stored.join(new, "location_id", "full_outer")
     merged = joined.select(
         "location_id",

@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators.dimensions import DIMENSION_BUILDERS, merge_locations, new_members
+from tripstar.operators.dimensions import DIMENSION_BUILDERS, location_members, merge_locations, new_members
 from tripstar.operators.fact import corrected_trips, fact_rows, winning_fixes
 from tripstar.operators.keys import max_id
 from tripstar.operators.joins import checked_broadcast
@@ -44,15 +44,17 @@ def load_dimensions(spark: SparkSession, silver: DataFrame, gold_path: str) -> d
 
     The four keyed dimensions draw their members from one pass over silver:
     the distinct (date, hour, rate, payment) combinations, a table of at
-    most 31 * 24 * 6 * 5 rows per month, kept while the merges run.
+    most 31 * 24 * 6 * 5 rows per month; the zones and their airport flags
+    come from a second pass. Both small tables are kept while the merges run.
     """
     combos = silver.select("pickup_date", "pickup_hour", "rate_code", "payment_type").distinct()
     combos = combos.persist(StorageLevel.MEMORY_AND_DISK)
+    zones = location_members(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name in DIMENSION_BUILDERS:
             stored = scan_dimension(spark, gold_path, name)
             if name == "dim_location":
-                merged, additions, changed = merge_locations(stored, silver)
+                merged, additions, changed = merge_locations(stored, zones)
                 if changed:
                     overwrite_small_table(merged, f"{gold_path}/{name}")
                 else:
@@ -61,6 +63,7 @@ def load_dimensions(spark: SparkSession, silver: DataFrame, gold_path: str) -> d
                 append_dimension(new_members(stored, combos, name), gold_path, name)
     finally:
         combos.unpersist()
+        zones.unpersist()
     return {name: scan_dimension(spark, gold_path, name) for name in DIMENSION_BUILDERS}
 
 
