@@ -226,3 +226,12 @@ def merge_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def late_rows_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in order of first arrival and the rows a strict high-water
+    mark would skip for each."""
+    silver = silver_of(spark, data_dir, with_period=True)
+    present = sc.stored_periods(spark, shared_layers(spark, data_dir).silver)
+    order = sc.periods_in_arrival_order(raw_arrivals(spark, data_dir), present)
+    return sc.late_rows_skipped(spark, silver, order)

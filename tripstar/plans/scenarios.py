@@ -126,3 +126,42 @@ def load_state(spark: SparkSession, gold_path: str) -> DataFrame:
         "high_water_mark date, max_trip_id bigint, max_date_id bigint, max_time_id bigint, "
         "max_rate_code_id bigint, max_payment_type_id bigint",
     )
+
+
+def late_rows_skipped(spark: SparkSession, silver_with_period: DataFrame, order: list[tuple[int, int]]) -> DataFrame:
+    """For months loaded incrementally in ``order``: per month, its silver
+    rows, the high-water mark when it arrives (the latest pickup date of the
+    months before it) and the rows that mark would skip.
+
+    The marks come from a table of one row per month; the skipped rows are
+    one conditional count over silver joined to that table (broadcast after
+    a size check).
+    """
+    from pyspark.sql import Window
+
+    from tripstar.operators.joins import checked_broadcast
+
+    ranks = spark.createDataFrame(
+        [(f"{y:04d}", f"{m:02d}", i) for i, (y, m) in enumerate(order, start=1)],
+        "year string, month string, arrival_rank int",
+    )
+    last_dates = silver_with_period.groupBy("year", "month").agg(F.max("pickup_date").alias("last_date"))
+    before = Window.orderBy("arrival_rank").rowsBetween(Window.unboundedPreceding, -1)
+    marks = ranks.join(last_dates, ["year", "month"], "left").withColumn(
+        "mark", F.max("last_date").over(before)
+    )
+    joined = silver_with_period.select("year", "month", "pickup_date").join(
+        checked_broadcast(marks.select("year", "month", "mark")), ["year", "month"]
+    )
+    counts = joined.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.sum(F.when(F.col("pickup_date") <= F.col("mark"), 1).otherwise(0)).cast("long").alias("skipped_rows"),
+    )
+    return marks.join(counts, ["year", "month"], "left").select(
+        F.col("arrival_rank"),
+        F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
+        F.coalesce(F.col("silver_rows"), F.lit(0)).alias("silver_rows"),
+        F.col("mark").alias("high_water_mark"),
+        F.coalesce(F.col("skipped_rows"), F.lit(0)).alias("skipped_rows"),
+    )
