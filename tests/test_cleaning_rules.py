@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripstar.operators.clean import silver_rows
 from tripstar.schemas import BRONZE_SCHEMA
 
+# A made-up valid trip that each case below changes in one field.
 BASE = {
     "VendorID": 2,
     "tpep_pickup_datetime": dt.datetime(2024, 11, 10, 12, 0, 0),

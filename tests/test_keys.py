@@ -9,6 +9,7 @@ from tripstar.operators.keys import number_rows_globally
 
 
 def test_numbering_matches_global_row_number_with_a_hot_key(spark):
+    # Made-up rows for the test.
     rnd = random.Random(3)
     # A third of the rows share one key; there are exact copies and NULLs.
     rows = [("2024-01-01", 5, 1.0)] * 300

@@ -117,6 +117,7 @@ def test_zone_flag_turning_true_rewrites_its_single_row(spark):
 
     from tripstar.schemas import SILVER_STORED_SCHEMA
 
+    # Made-up silver trips: zone 40 first pays an airport fee in the second month.
     def trip(day, zone, fee, month):
         t = dt.datetime(2024, month, day, 9, 0)
         values = dict(

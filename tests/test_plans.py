@@ -44,6 +44,7 @@ def test_hot_zone_is_not_a_window_partition(spark):
         improvement_surcharge=1.0, total_amount=15.0, congestion_surcharge=2.5, Airport_fee=0.0,
         cbd_congestion_fee=None, source_file="yellow_tripdata_2024-11.parquet", year="2024", month="11",
     )
+    # Made-up trips; every third one picks up in zone 161.
     rows = []
     for i in range(900):
         zone = 161 if i % 3 == 0 else 1 + i % 50
