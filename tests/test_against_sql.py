@@ -6,7 +6,6 @@ from tripstar.jobs import analyses, loads, quality
 from tripstar.plans.oracles import oracle_queries
 from tripstar.testing import compare
 
-SLOW = {"bronze_to_gold", "reload_republished_months", "monthly_backfill_sequence"}
 STATEMENTS = oracle_queries()
 
 
@@ -17,7 +16,7 @@ def _job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", sorted(n for n in STATEMENTS if n not in SLOW))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_sql(spark, small_dir, name):
     problems = compare(_job(name)(spark, small_dir), STATEMENTS[name], small_dir)
     assert not problems, problems
