@@ -27,8 +27,3 @@ def period_year_text(name: Column) -> Column:
 def period_month_text(name: Column) -> Column:
     """Two-digit month string of a valid name, else NULL."""
     return F.when(is_monthly_file(name), F.regexp_extract(name, MONTHLY_FILE_PATTERN, 2))
-
-
-def month_start(year_text: Column, month_text: Column) -> Column:
-    """First day of the period as a date."""
-    return F.make_date(year_text.cast("int"), month_text.cast("int"), F.lit(1))

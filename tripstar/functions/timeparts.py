@@ -6,14 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def whole_seconds(ts: Column) -> Column:
+    """Whole seconds from the epoch to a zone-free time, by its own calendar
+    and clock, so the session time zone and its clock changes don't enter."""
+    days = F.unix_date(F.to_date(ts)).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.floor(F.second(ts))
+
+
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Difference of the whole-second parts of two timestamps.
 
     From 00:00:00.9 to 00:01:00.1 this is 60, not the 59 full seconds a
-    plain difference would truncate to. Timestamps stay zone-free, so no
-    daylight-saving shift can enter.
+    plain difference would truncate to.
     """
-    return F.timestamp_diff("SECOND", F.date_trunc("second", start), F.date_trunc("second", end))
+    return whole_seconds(end) - whole_seconds(start)
 
 
 def trip_duration_minutes(pickup: Column, dropoff: Column) -> Column:

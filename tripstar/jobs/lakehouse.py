@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstar.plans.gold import gold_full_load, read_star
 from tripstar.plans.silver import silver_all_months
@@ -60,7 +60,7 @@ def fresh_layout(spark: SparkSession, label: str) -> Layout:
     return Layout(new_workspace(spark, label))
 
 
-def build_layers(spark: SparkSession, data_dir: str, layout: Layout, months=None, star: bool = True) -> Layout:
+def build_layers(spark: SparkSession, data_dir: str, layout: Layout, star: bool = True) -> Layout:
     """Land every trip file, build silver for every period, load the star."""
     land_monthly_files(raw_trips(spark, data_dir), layout.bronze)
     silver_all_months(spark, layout.bronze, layout.silver)
@@ -72,19 +72,16 @@ def build_layers(spark: SparkSession, data_dir: str, layout: Layout, months=None
 _BUILT: dict[tuple, Layout] = {}
 
 
-def _input_stamp(data_dir: str) -> tuple:
-    path = table_path(data_dir, "trip_records")
-    try:
-        st = os.stat(path)
-        return (st.st_mtime_ns, st.st_size)
-    except OSError:
-        return ()
+def _input_stamp(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes whenever the trip files do, in any store that Spark reads."""
+    files = spark.read.format("binaryFile").load(table_path(data_dir, "trip_records"))
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first())
 
 
 def shared_layers(spark: SparkSession, data_dir: str) -> Layout:
     """The layers of ``data_dir``, built on first use in this session and
     reused by later jobs, as analysts query one loaded lakehouse."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _input_stamp(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), _input_stamp(spark, data_dir))
     if key not in _BUILT:
         _BUILT[key] = build_layers(spark, data_dir, fresh_layout(spark, "lakehouse"))
     return _BUILT[key]

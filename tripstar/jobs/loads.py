@@ -32,6 +32,7 @@ from tripstar.schemas import (
     SILVER_WITH_TEXT_STORED_SCHEMA,
 )
 from tripstar.sources.bronze import land_monthly_files as land
+from tripstar.sources.bronze import with_file_period
 from tripstar.sources.bronze import scan_bronze, scan_bronze_month as scan_month
 from tripstar.sources.catalog import LAYER_TABLES, register_tables as register, table_counts
 from tripstar.sources.tables import scan_fact, scan_silver
@@ -61,9 +62,13 @@ def silver_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_from_text_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    layout = fresh_layout(spark, "silver-text")
-    s.silver_from_text_feed(raw_text(spark, data_dir), layout.silver)
-    return _read_silver_with_text_columns(spark, layout.silver)
+    """The text export's months, written to silver beside the typed ones."""
+    layout, text = fresh_layout(spark, "silver-text"), raw_text(spark, data_dir)
+    s.silver_all_months(spark, shared_layers(spark, data_dir).bronze, layout.silver)
+    s.silver_from_text_feed(text, layout.silver)
+    months = with_file_period(text.select("source_file").distinct()).select("year", "month").distinct()
+    stored = spark.read.schema(SILVER_WITH_TEXT_STORED_SCHEMA).parquet(layout.silver)
+    return stored.join(F.broadcast(months), ["year", "month"], "left_semi").select(*SILVER_WITH_TEXT_COLUMNS)
 
 
 def _read_silver_with_text_columns(spark: SparkSession, silver_path: str) -> DataFrame:

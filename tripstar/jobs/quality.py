@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripstar.jobs.lakehouse import raw_arrivals, raw_fixes, raw_text, raw_trips, shared_layers, silver_of, star_of
 from tripstar.plans import reports as r
 from tripstar.sources.bronze import scan_bronze
+from tripstar.sources.raw import table_path
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,7 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {
-        "trip_records": raw_trips(spark, data_dir).columns,
+        "trip_records": spark.read.parquet(table_path(data_dir, "trip_records")).columns,
         "legacy_trip_text": raw_text(spark, data_dir).columns,
     }
     return r.normalized_column_names(tables, spark)

@@ -122,10 +122,6 @@ DIMENSION_BUILDERS = {
 }
 
 
-def build_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
-    return {name: build(silver) for name, build in DIMENSION_BUILDERS.items()}
-
-
 def new_members(stored: DataFrame, silver: DataFrame, name: str) -> DataFrame:
     """Members of ``silver`` whose natural key is not stored yet, numbered
     above the stored maximum in natural-key order. Stored ids never change

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.operators.joins import bounded_broadcast, checked_broadcast
-from tripstar.operators.keys import number_rows_globally
+from tripstar.operators.keys import number_rows_globally, range_partition_count
 from tripstar.schemas import FACT_COLUMNS, SILVER_COLUMNS
 
 # Trip ids follow pickup date, then pickup time, then the remaining silver
@@ -54,7 +54,7 @@ def fact_rows(
     ``month`` (year, month) tells that every row has its pickup in that month."""
     keyed = lookup_keys(silver.select(*SILVER_COLUMNS), dims, month)
     order = [F.col(c).asc_nulls_first() for c in TRIP_ORDER]
-    numbered = number_rows_globally(spark, keyed, order, "trip_id", offset)
+    numbered = number_rows_globally(spark, keyed, order, "trip_id", offset, range_partition_count(spark, silver))
     out = numbered.select(*FACT_COLUMNS)
     out._numbering_cache = numbered._numbering_cache
     return out
@@ -102,16 +102,24 @@ def classify_fixes(fixes: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def corrected_trips(fact: DataFrame, winners: DataFrame) -> DataFrame:
-    """Fact rows that a winning fix actually changes, with the new values.
-
-    A NULL in a fix keeps the stored value. The winning fixes are
-    broadcast after a size check, so the fact is read once and not
-    shuffled; beyond the limit the join falls back to a shuffle join."""
+def _beside_fixes(fact: DataFrame, winners: DataFrame, how: str) -> tuple[DataFrame, dict[str, Column]]:
+    """Fact rows with their winning fix, and the values they then have. A NULL
+    in a fix keeps the stored value. The fixes are broadcast after a size check,
+    so the fact is not shuffled; beyond it the join is a shuffle join."""
     w = checked_broadcast(winners.select("trip_id", *[F.col(c).alias(f"fix_{c}") for c in CORRECTABLE_COLUMNS]))
-    joined = fact.join(w, "trip_id", "inner")
-    new_values = {c: F.coalesce(F.col(f"fix_{c}"), F.col(c)) for c in CORRECTABLE_COLUMNS}
+    return fact.join(w, "trip_id", how), {c: F.coalesce(F.col(f"fix_{c}"), F.col(c)) for c in CORRECTABLE_COLUMNS}
+
+
+def with_fixes(fact: DataFrame, winners: DataFrame) -> DataFrame:
+    """All fact rows, the fixed ones with their new values."""
+    joined, values = _beside_fixes(fact, winners, "left")
+    return joined.withColumns(values).select(*FACT_COLUMNS)
+
+
+def corrected_trips(fact: DataFrame, winners: DataFrame) -> DataFrame:
+    """Fact rows that a winning fix actually changes, with the new values."""
+    joined, values = _beside_fixes(fact, winners, "inner")
     changed = F.lit(False)
-    for c, v in new_values.items():
+    for c, v in values.items():
         changed = changed | ~v.eqNullSafe(F.col(c))
-    return joined.where(changed).withColumns(new_values).select(*FACT_COLUMNS)
+    return joined.where(changed).withColumns(values).select(*FACT_COLUMNS)

@@ -29,23 +29,10 @@ def max_id_subquery(df: DataFrame, col: str) -> Column:
     return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("long")).scalar()
 
 
-# Upper limit on the number of range partitions of one numbering.
-MAX_RANGE_PARTITIONS = 100_000
-
-
-def range_partition_count(spark: SparkSession, df: DataFrame) -> int:
-    """spark.sql.shuffle.partitions, or more when the inputs of ``df`` span
-    more file splits (spark.sql.files.maxPartitionBytes each).
-
-    The input size is the optimizer's estimate for the plan's leaves (the
-    scanned tables), which costs no job; estimates of joins above them are
-    not used because they can grow without bound.
-    """
-    conf = spark._jsparkSession.sessionState().conf()
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    split = max(1, int(conf.filesMaxPartitionBytes()))
-    return int(min(MAX_RANGE_PARTITIONS, max(int(conf.numShufflePartitions()), -(-size // split))))
+def range_partition_count(spark: SparkSession, scan: DataFrame) -> int:
+    """spark.sql.shuffle.partitions, or more when ``scan``, a filtered read of
+    stored files, has more file splits."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), scan.rdd.getNumPartitions())
 
 
 def number_rows_globally(
@@ -66,11 +53,11 @@ def number_rows_globally(
     row per partition, which is bounded and broadcast; a row's id is that
     offset plus its position inside its partition.
 
-    The number of range partitions follows the input (see
-    ``range_partition_count``), so a partition stays about one file split's
-    size however large the load.
+    Pass the number of the input's file splits as ``partitions`` (see
+    ``range_partition_count``), so that a range partition stays about one file
+    split's size however large the load.
     """
-    n = partitions or range_partition_count(spark, df)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie = "__tie"
     keys = order + [F.col(tie)]
     ranged = (

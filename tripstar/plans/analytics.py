@@ -270,9 +270,10 @@ def top_zone_pairs(silver: DataFrame, n: int = 20) -> DataFrame:
 
 
 def zone_revenue_rank_by_month(silver: DataFrame, top: int = 5) -> DataFrame:
-    """Per month, zones ranked by revenue (ties share a rank); ranks <= top."""
+    """Per month, zones ranked by revenue in whole cents (ties share a rank);
+    ranks <= top."""
     by_zone = silver.groupBy(*_year_month(), "pickup_location_id").agg(_trips(), _revenue())
-    rank = F.rank().over(Window.partitionBy("year", "month").orderBy(F.col("revenue").desc()))
+    rank = F.rank().over(Window.partitionBy("year", "month").orderBy(F.round(F.col("revenue") * 100).desc()))
     return by_zone.withColumn("revenue_rank", rank.cast("int")).where(F.col("revenue_rank") <= top)
 
 

@@ -6,28 +6,25 @@ import datetime
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.operators.dimensions import DIMENSION_BUILDERS, location_members, merge_locations, new_members
-from tripstar.operators.fact import corrected_trips, fact_rows, winning_fixes
+from tripstar.operators.fact import CORRECTABLE_COLUMNS, classify_fixes, corrected_trips, fact_rows, winning_fixes, with_fixes
 from tripstar.operators.keys import max_id
-from tripstar.operators.joins import checked_broadcast
-from tripstar.schemas import FACT_COLUMNS, GOLD_TABLES
-from tripstar.sources.bronze import scan_bronze_month
+from tripstar.plans.silver import silver_month
+from tripstar.schemas import FACT_COLUMNS, FACT_STORED_SCHEMA, GOLD_TABLES
 from tripstar.sources.tables import (
     append_dimension,
     overwrite_small_table,
     replace_fact_month,
     scan_dimension,
     scan_fact,
+    scan_or_empty,
     scan_silver,
     stored_fact_dates,
-    table_exists,
     write_fact,
 )
-from tripstar.operators.clean import silver_rows
-from tripstar.sources.tables import write_silver
 
 
 def read_star(spark: SparkSession, gold_path: str) -> dict[str, DataFrame]:
@@ -118,13 +115,13 @@ def incremental_gold(spark: SparkSession, silver_with_period: DataFrame, gold_pa
     mark = high_water_mark(spark, gold_path)
     offset = max_id(scan_fact(spark, gold_path), "trip_id")
     fresh = silver_after(silver_with_period, mark).drop("year", "month")
-    fresh = fresh.checkpoint(eager=True)
-    rows = fresh.count()
-    if rows == 0:
+    if fresh.isEmpty():
         return 0
     dims = load_dimensions(spark, fresh, gold_path)
-    write_fact(fact_rows(spark, fresh, dims, offset), gold_path, "append")
-    return rows
+    written = Observation()
+    fact = fact_rows(spark, fresh, dims, offset)
+    write_fact(fact, gold_path, "append", written)
+    return written.get["rows"]
 
 
 def bronze_to_gold(
@@ -138,7 +135,7 @@ def bronze_to_gold(
     are untouched, so months can load in any order and be reloaded.
     """
     y, m = f"{year:04d}", f"{month:02d}"
-    write_silver(silver_rows(scan_bronze_month(spark, bronze_path, y, m)), silver_path)
+    silver_month(spark, bronze_path, silver_path, y, m)
     period = scan_silver(spark, silver_path, with_period=True).where((F.col("year") == y) & (F.col("month") == m))
     period = period.drop("year", "month")
     dims = load_dimensions(spark, period, gold_path)
@@ -149,18 +146,22 @@ def bronze_to_gold(
 def upsert_fact(spark: SparkSession, fixes: DataFrame, gold_path: str) -> int:
     """Apply corrections by trip id, rewriting only the dates they change.
 
-    Returns the number of trips changed. Fixes with a NULL or unknown trip
-    id change nothing; applying the same fixes twice changes nothing more.
+    Returns the number of trips changed. Fixes with a NULL or unknown trip id
+    change nothing and are written to ``rejected_fixes`` beside the fact.
+    Applying the same fixes twice changes nothing more.
     """
+    slim = fixes.select("fix_id", "trip_id", "fixed_at", *CORRECTABLE_COLUMNS)
     fact = scan_fact(spark, gold_path)
-    changed = corrected_trips(fact, winning_fixes(fixes)).checkpoint(eager=True)
-    if changed.isEmpty():
-        return 0
-    dates = checked_broadcast(changed.select("pickup_date").distinct())
-    affected = fact.join(dates, "pickup_date", "left_semi")
-    replacement = affected.join(changed.select("trip_id"), "trip_id", "left_anti").unionByName(changed)
-    write_fact(replacement.select(*FACT_COLUMNS).checkpoint(eager=True), gold_path, "dynamic")
-    return changed.count()
+    judged = classify_fixes(slim, fact).where(F.col("status").isin("null_trip", "unmatched"))
+    judged.write.mode("overwrite").parquet(f"{gold_path}/rejected_fixes")
+    winners = winning_fixes(slim)
+    changes = {r["pickup_date"]: r["trips"] for r in corrected_trips(fact, winners).groupBy("pickup_date").agg(F.count("*").alias("trips")).collect()}
+    if changes:
+        stored = scan_or_empty(spark, f"{gold_path}/fact_trips", FACT_STORED_SCHEMA)
+        months = sorted({f"{d:%Y-%m}" for d in changes})
+        affected = stored.where(F.col("pickup_month").isin(months) & F.col("pickup_date").isin(list(changes))).select(*FACT_COLUMNS)
+        write_fact(with_fixes(affected, winners), gold_path, "dynamic")
+    return sum(changes.values())
 
 
 def table_row_counts(spark: SparkSession, gold_path: str) -> DataFrame:
@@ -172,6 +173,3 @@ def table_row_counts(spark: SparkSession, gold_path: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-def gold_exists(spark: SparkSession, gold_path: str) -> bool:
-    return table_exists(spark, f"{gold_path}/fact_trips")

@@ -64,7 +64,7 @@ def fare_outliers(bronze: DataFrame) -> DataFrame:
     """Rows of the fare statistics whose fare is above their zone's bound."""
     judged = attach_fare_bounds(judge_trips(typed_trips(bronze)))
     out = judged.where(
-        F.col("ok_base") & F.col("fare_amount").isNotNull() & (F.col("fare_amount") > F.col("upper_bound"))
+        F.col("ok_base") & ~F.col("ok_fare_bound") & (F.col("fare_amount") > F.col("upper_bound"))
     )
     return out.select(
         "year",
@@ -318,7 +318,7 @@ def fare_bound_sensitivity(bronze: DataFrame, sigmas=SENSITIVITY_SIGMAS) -> Data
     )
     fare, mean, sd = F.col("fare_amount"), F.col("mean_fare"), F.col("stddev_fare")
     per_k = rows.groupBy("year", "month").agg(
-        *[_count_if(sd.isNotNull() & (fare > mean + F.lit(k) * sd)).alias(f"k{i}") for i, k in enumerate(sigmas)]
+        *[_count_if((sd > 0) & (fare > mean + F.lit(k) * sd)).alias(f"k{i}") for i, k in enumerate(sigmas)]
     )
     zones = stats.where(F.col("stddev_fare").isNotNull()).groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("zones_with_bound")

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstar.functions.names import snake_case
 from tripstar.operators.clean import silver_rows
-from tripstar.schemas import SILVER_WITH_TEXT_COLUMNS, TEXT_EXTRA_COLUMNS
-from tripstar.sources.bronze import scan_bronze, scan_bronze_month, with_file_period
-from tripstar.sources.tables import write_silver
+from tripstar.schemas import TEXT_EXTRA_COLUMNS
+from tripstar.sources.bronze import month_folder, new_columns, scan_bronze, scan_bronze_month, with_file_period
+from tripstar.sources.tables import replace_silver_month, write_silver
+
 
 def silver_month(spark: SparkSession, bronze_path: str, silver_path: str, year: str, month: str) -> None:
-    """Clean one bronze period and replace that period's silver partition."""
-    write_silver(silver_rows(scan_bronze_month(spark, bronze_path, year, month)), silver_path)
+    """Clean one bronze period and replace that period's silver partition,
+    also when no row is left. Columns new to the feed pass through as text."""
+    new = new_columns(spark, month_folder(bronze_path, year, month))
+    rows = silver_rows(scan_bronze_month(spark, bronze_path, year, month, new), tuple(map(snake_case, new)))
+    replace_silver_month(rows, silver_path, year, month)
 
 
 def silver_all_months(spark: SparkSession, bronze_path: str, silver_path: str) -> None:
@@ -20,7 +25,8 @@ def silver_all_months(spark: SparkSession, bronze_path: str, silver_path: str) -
     Zone statistics are grouped by period, so each month is still judged
     as its own batch; the processing order cannot change the result.
     """
-    write_silver(silver_rows(scan_bronze(spark, bronze_path)), silver_path)
+    new = new_columns(spark, bronze_path)
+    write_silver(silver_rows(scan_bronze(spark, bronze_path, new), tuple(map(snake_case, new))), silver_path)
 
 
 def text_silver_rows(text: DataFrame) -> DataFrame:
@@ -34,10 +40,3 @@ def text_silver_rows(text: DataFrame) -> DataFrame:
 def silver_from_text_feed(text: DataFrame, silver_path: str) -> None:
     """Write the text export's periods to silver beside the typed months."""
     write_silver(text_silver_rows(text), silver_path)
-
-
-def silver_all_sources(typed_silver: DataFrame, text_silver: DataFrame) -> DataFrame:
-    """Both feeds in one table, aligned by name; ehail_fee is NULL for the
-    typed feed."""
-    combined = typed_silver.unionByName(text_silver, allowMissingColumns=True)
-    return combined.select(*SILVER_WITH_TEXT_COLUMNS)

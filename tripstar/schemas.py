@@ -77,18 +77,6 @@ TYPED_COLUMNS = [
     ("cbd_congestion_fee", DoubleType()),
 ]
 TYPED_NAMES = [n for n, _ in TYPED_COLUMNS]
-MONEY_COLUMNS = [
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tip_amount",
-    "tolls_amount",
-    "improvement_surcharge",
-    "total_amount",
-    "congestion_surcharge",
-    "airport_fee",
-    "cbd_congestion_fee",
-]
 INTEGER_CODE_COLUMNS = ["passenger_count", "pickup_location_id", "dropoff_location_id", "payment_type"]
 KEY_COLUMNS = ["pickup_location_id", "dropoff_location_id", "trip_distance", "pickup_datetime", "dropoff_datetime"]
 

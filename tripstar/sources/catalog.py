@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,17 +25,33 @@ def _ddl_columns(schema: StructType, partitions: list[str]) -> str:
     return ", ".join(f"`{n}` {fields[n].dataType.simpleString()}" for n in order)
 
 
+def _plain(path: str) -> str:
+    """A path without a local scheme or a closing slash."""
+    return re.sub(r"^file:/+", "/", path).rstrip("/")
+
+
+def _location(spark: SparkSession, database: str, name: str) -> str | None:
+    """Where a registered table's files are; None if there is no such table."""
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        return None
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`").where("col_name = 'Location'")
+    return _plain(about.first()["data_type"])
+
+
 def register_tables(
     spark: SparkSession, database: str, locations: dict[str, str], database_location: str | None = None
 ) -> None:
     """Create the database and an external Parquet table per location with
     its declared schema, then discover every stored partition. Calling it
-    again after a load picks up partitions that load added."""
+    again after a load picks up partitions that load added. A table registered
+    at another location is registered anew; its files stay."""
     where = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     for name, path in locations.items():
         schema, partitions = LAYER_TABLES[name]
         qualified = f"`{database}`.`{name}`"
+        if _location(spark, database, name) not in (None, _plain(path)):
+            spark.sql(f"DROP TABLE {qualified}")
         if not spark.catalog.tableExists(f"{database}.{name}"):
             partitioned = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
             spark.sql(

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from tripstar.operators.joins import release_lookups
 from tripstar.operators.keys import release_numbering
+from tripstar.sources.bronze import month_folder
 from tripstar.schemas import (
     DIMENSION_SCHEMAS,
     FACT_COLUMNS,
@@ -89,6 +89,13 @@ def write_silver(silver_with_period: DataFrame, silver_path: str) -> None:
     release_lookups()
 
 
+def replace_silver_month(silver: DataFrame, silver_path: str, year: str, month: str) -> None:
+    """Replace one silver month with the given rows, which may be none."""
+    rows = silver.drop("year", "month")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(month_folder(silver_path, year, month))
+    release_lookups()
+
+
 def scan_silver(spark: SparkSession, silver_path: str, with_period: bool = False) -> DataFrame:
     df = scan_or_empty(spark, silver_path, SILVER_STORED_SCHEMA)
     return df if with_period else df.select(*SILVER_COLUMNS)
@@ -116,13 +123,15 @@ def overwrite_small_table(df: DataFrame, path: str) -> None:
     df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
 
 
-def write_fact(fact: DataFrame, gold_path: str, mode: str) -> None:
+def write_fact(fact: DataFrame, gold_path: str, mode: str, written: Observation | None = None) -> None:
     """Write fact rows under pickup_month/pickup_date folders.
 
     mode 'append' adds rows; 'overwrite' replaces the whole table;
-    'dynamic' replaces only the dates present in the input.
+    'dynamic' replaces only the dates present in the input. ``written``
+    gets the number of rows, as "rows".
     """
-    writer = fact.withColumn("pickup_month", fact_month()).select(*FACT_COLUMNS, "pickup_month").write
+    out = fact.withColumn("pickup_month", fact_month()).select(*FACT_COLUMNS, "pickup_month")
+    writer = (out.observe(written, F.count(F.lit(1)).alias("rows")) if written else out).write
     if mode == "dynamic":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     elif mode == "overwrite":
@@ -149,7 +158,3 @@ def replace_fact_month(fact_rows: DataFrame, gold_path: str, year: int, month: i
     )
     release_numbering(fact_rows)
     release_lookups()
-
-
-def is_missing_table_error(err: Exception) -> bool:
-    return isinstance(err, AnalysisException) and "PATH_NOT_FOUND" in str(err)

@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.functions.periods import period_month_text, period_year_text
+from tripstar.functions.timeparts import whole_seconds
 from tripstar.schemas import TRIP_RECORD_SCHEMA
 
-# Pickups outside this range (years like 2002 or 2089) are ignored and never
-# move event time.
-EVENT_TIME_RANGE = ("2024-06-01 00:00:00", "2025-08-01 00:00:00")
 # How far behind the newest pickup a late row may be and still count.
 LATENESS = "40 days"
 
@@ -24,26 +22,25 @@ def read_trip_stream(spark: SparkSession, landing_glob: str, files_per_batch: in
     )
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def wall_clock_instant(ts: Column) -> Column:
     """A zone-free wall-clock time placed on the epoch timeline as if it
     were UTC, so watermarks (which need an instant) and hour windows work
     the same whatever the session time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, ts))
+    return F.timestamp_seconds(whole_seconds(ts))
 
 
 def instant_wall_clock(ts: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH)
+    """The reverse of ``wall_clock_instant``."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(ts))
 
 
-def hourly_trip_counts(trips: DataFrame) -> DataFrame:
+def hourly_trip_counts(trips: DataFrame, since: str, until: str) -> DataFrame:
     """Trips and revenue per one-hour pickup window, with a watermark so
-    state for hours far behind the newest pickup is dropped."""
-    lo, hi = EVENT_TIME_RANGE
+    state for hours far behind the newest pickup is dropped. Pickups before
+    ``since`` or from ``until`` on are ignored and never move event time."""
     ts = F.col("tpep_pickup_datetime")
-    in_range = trips.where(ts.isNotNull() & (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz")))
+    in_range = trips.where(ts.isNotNull() & (ts >= F.lit(since).cast("timestamp_ntz")) & (ts < F.lit(until).cast("timestamp_ntz")))
     return (
         in_range.withColumn("event_time", wall_clock_instant(ts))
         .withWatermark("event_time", LATENESS)

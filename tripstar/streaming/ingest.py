@@ -5,43 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.plans.gold import bronze_to_gold
-from tripstar.sources.bronze import land_monthly_files, with_file_period
-
-
-def periods_in(batch: DataFrame) -> list[tuple[int, int]]:
-    """The (year, month) periods of the files in a micro-batch; a batch holds
-    a handful of files, so this list is tiny."""
-    rows = with_file_period(batch.select("source_file").distinct()).select("year", "month").distinct().collect()
-    return sorted((int(r[0]), int(r[1])) for r in rows)
+from tripstar.sources.deliveries import delivery_of, land_months, listed_files
 
 
 def ingest_on_arrival(
-    spark: SparkSession,
-    stream: DataFrame,
-    bronze_path: str,
-    silver_path: str,
-    gold_path: str,
-    checkpoint: str,
+    spark: SparkSession, landing: str, bronze_path: str, silver_path: str, gold_path: str, checkpoint: str,
+    files_per_batch: int | None = None,
 ) -> None:
-    """Land each new batch of files into bronze and rebuild each affected
-    month through silver and the star; runs until the files available now
-    are taken in. A restart from the checkpoint sees only new files, and a
-    replayed batch lands and rebuilds the same months again, which gives
-    the same tables."""
+    """Take in the files that arrived since the last run.
+
+    The stream carries only file paths. Every month with a new file is landed
+    again from all its files in the landing area, not from the new ones alone,
+    and rebuilt through silver and the star. So a month may arrive in several
+    files and runs, and a replayed batch gives the same tables. A file that is
+    not named for a month stops the run before anything is written, with its
+    path in the error; take it out of the landing area and start again.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch is not cached: listing its periods and checking its file
-        # names read only the source_file column, and the landing write reads
-        # the files once.
-        periods = periods_in(batch)
+        arrived = {delivery_of(row["path"]) for row in batch.select("path").collect()}
+        periods = {(d.year, d.month) for d in arrived}
         if not periods:
             return
-        land_monthly_files(batch, bronze_path)
-        for year, month in periods:
-            bronze_to_gold(spark, bronze_path, silver_path, gold_path, year, month)
+        land_months(spark, landing, bronze_path, periods)
+        for year, month in sorted(periods):
+            bronze_to_gold(spark, bronze_path, silver_path, gold_path, int(year), int(month))
 
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
-        stream.writeStream.foreachBatch(process)
+        listed_files(reader, landing)
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
