@@ -11,6 +11,7 @@ from functools import lru_cache
 _SPACE = "\t-\r \x85\xa0  -     　"
 #: A word with the white space before it, or white space at the end.
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_LATIN_WORD = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
 _LETTERS_THEN_MARKS = re.compile(r"(\s*[^\W\d_]+)([.,;:!?]+)")
 
 #: Words whose ids a worker remembers; about 200 bytes each.
@@ -43,11 +44,25 @@ class TextEncoder(dict):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self.vocabulary = self._tokenizer.get_vocab_size(with_added_tokens=True)
+        self._model = self._tokenizer.model
+        self._letters = {c: self._as_model_text(chr(c)) for c in range(0x41, 0x100) if _LATIN_WORD.fullmatch(chr(c))}
+        self._lead = {"": "", " ": self._as_model_text(" a").removesuffix(self._as_model_text("a"))}
+
+    def _as_model_text(self, text: str) -> str:
+        """The text as the tokenizer hands it to its merging model."""
+        if normalizer := self._tokenizer.normalizer:
+            text = normalizer.normalize_str(text)
+        return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def __missing__(self, word: str) -> bytes:
         if parts := _LETTERS_THEN_MARKS.fullmatch(word):
             return self[parts[1]] + self[parts[2]]
-        ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if parts := _LATIN_WORD.fullmatch(word):
+            # Plain words skip the tokenizer's costly book-keeping of offsets.
+            merged = self._model.tokenize(self._lead[parts[1]] + parts[2].translate(self._letters))
+            ids = array("I", [token.id for token in merged]).tobytes()
+        else:
+            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(word) <= _LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
