@@ -30,6 +30,9 @@ from tripstar.llm.tokenizing import text_encoder, tokenizer_path
 
 #: Pricing rounds of one pass of the program, and passes over what is left.
 ROUNDS, PASSES = 100, 2
+#: How strongly a length's price follows its lag in cover. A price change of
+#: more than a token's share would pay for sequences that aren't full.
+STEP = 0.002
 
 
 def _fillings(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +43,7 @@ def _fillings(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[n
     for space in range(1, capacity + 1):
         if n := fitting[space]:
             values = value[space - lengths[:n]] + prices[:n]
-            best = int(values.argmax())
+            best = n - 1 - int(values[::-1].argmax())  # of equals the longest
             value[space], first[space] = values[best], best
     return value, first
 
@@ -51,7 +54,7 @@ def _price_configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int
     covered, n = np.zeros(len(lengths)), len(lengths)
     for turn in range(1, ROUNDS + 1):
         lag = np.clip(turn - 1 - covered / counts * ROUNDS, -6, 6)
-        prices = lengths / capacity * np.exp(0.02 * lag)
+        prices = lengths / capacity * np.exp(STEP * lag)
         _, first = _fillings(lengths, prices, capacity)
         wanted = np.maximum(counts * turn / ROUNDS - covered, 0)
         for i in range(n - 1, -1, -1):
