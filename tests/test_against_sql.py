@@ -2,7 +2,7 @@
 
 import pytest
 
-from tripstar.jobs import analyses, loads, quality
+from tripstar.jobs import analyses, loads, quality, streams
 from tripstar.plans.oracles import oracle_queries
 from tripstar.testing import compare
 
@@ -10,7 +10,7 @@ STATEMENTS = oracle_queries()
 
 
 def _job(name):
-    for module in (analyses, loads, quality):
+    for module in (analyses, loads, quality, streams):
         if hasattr(module, name):
             return getattr(module, name)
     raise LookupError(name)
