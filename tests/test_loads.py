@@ -7,7 +7,7 @@ from tripstar.plans import gold as g
 from tripstar.plans import scenarios as sc
 from tripstar.schemas import FACT_COLUMNS
 from tripstar.sources.bronze import MalformedFileName, land_monthly_files, scan_bronze
-from tripstar.sources.tables import scan_dimension, scan_fact
+from tripstar.sources.tables import scan_dimension, scan_fact, table_exists
 
 FIRST_HALF = [(2024, m) for m in range(7, 13)]
 
@@ -25,7 +25,7 @@ def test_landing_twice_gives_same_rows_and_bad_names_write_nothing(spark, small_
         raise AssertionError("malformed name accepted")
     except MalformedFileName:
         pass
-    assert not g.table_exists(spark, other.bronze)
+    assert not table_exists(spark, other.bronze)
 
 
 def test_incremental_runs_keep_ids_and_rerun_adds_nothing(spark, small_dir):
