@@ -208,15 +208,20 @@ def test_components_of_a_long_chain(spark, folder):
     assert {r["root"] for r in connected_components(chain, folder).collect()} == {0}
 
 
-def test_segmentations_vary_and_decode(docs, spark):
+def test_segmentations_vary_and_decode(docs, spark, monkeypatch):
     from sentencepiece import SentencePieceProcessor
 
     new_workspace(spark, "test")
     name = "piece_bpe_32k.model"
     model = segmenting.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], name))
     plain = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], name))
-    for _, text in TEXTS[:40]:
-        assert model.encode(text).tolist() == plain.encode(text)
+    texts = [text for _, text in TEXTS[:40]] + ["x" * 300, "é漢" * 50, " two  spaces ", "tab\t\n\n end"]
+    assert [np.frombuffer(ids, "i4").tolist() for ids in model.encode(texts)] == [plain.encode(text or "") for text in texts]
+    together = model.encode(texts, 0.3)
+    monkeypatch.setattr(segmenting, "_SHORT", 0)  # merges every word by itself
+    monkeypatch.setattr(segmenting, "_PORTION", 10)
+    assert model.encode(texts, 0.3) == together
+    monkeypatch.undo()
     runs = [segmenting.segment(docs, name, 0.2, seed).withColumn("back", segmenting.decoded(F.col("ids"), name)).orderBy("doc_id").collect() for seed in (1, 1, 2)]
     assert all(r["back"] == r["text"] for run in runs for r in run)
     ids = [[r["ids"] for r in run if r["doc_id"] is not None and r["doc_id"] != 1] for run in runs]
