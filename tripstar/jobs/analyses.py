@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.jobs.lakehouse import silver_of, star_of
@@ -115,3 +117,12 @@ def airport_zone_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_rate_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.tip_rate_by_zone(silver_of(spark, data_dir))
+
+
+def congestion_fee_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones before and after New York's congestion fee of 2025."""
+    return a.congestion_fee_impact(silver_of(spark, data_dir), date(2025, 1, 1))
+
+
+def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.trips_in_progress(silver_of(spark, data_dir))

@@ -84,3 +84,7 @@ def fare_bound_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.load_reconciliation(silver_of(spark, data_dir), star_of(spark, data_dir)["fact_trips"])
+
+
+def trip_amount_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return r.trip_amount_history(raw_fixes(spark, data_dir), star_of(spark, data_dir)["fact_trips"])

@@ -8,9 +8,13 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstar.functions.timeparts import whole_seconds
+
 
 def _trips():
     return F.count(F.lit(1)).alias("trips")
@@ -399,3 +403,55 @@ def tip_rate_by_zone(silver: DataFrame) -> DataFrame:
         F.avg("tip_amount").alias("avg_tip"),
         F.avg(F.when(F.col("fare_amount") > 0, F.col("tip_amount") / F.col("fare_amount"))).alias("avg_tip_fraction"),
     )
+
+
+def congestion_fee_impact(silver: DataFrame, fee_start: date) -> DataFrame:
+    """Per pickup zone: trips per day, mean total and speed before and from the
+    start of a congestion fee, and the share of later trips that paid it.
+
+    Days are those on which any zone had a trip. A side without trips of the
+    zone has 0 trips per day and NULL means.
+    """
+    after = F.col("pickup_date") >= F.lit(fee_start)
+    columns = {"trips": [], "total": [], "speed": []}
+    for name, side in (("before", ~after), ("after", after)):
+        days = silver.where(side).agg(F.countDistinct("pickup_date")).scalar()
+        hours = F.sum(F.when(side, F.col("trip_duration_minutes"))) / 60.0
+        columns["trips"].append(F.coalesce(F.try_divide(F.count_if(side), days), F.lit(0.0)).alias(f"daily_trips_{name}"))
+        columns["total"].append(F.avg(F.when(side, F.col("total_amount"))).alias(f"avg_total_{name}"))
+        columns["speed"].append(F.try_divide(F.sum(F.when(side, F.col("trip_distance"))), hours).alias(f"speed_{name}"))
+    charged = F.coalesce(F.col("cbd_congestion_fee") > 0, F.lit(False)).cast("double")
+    return silver.groupBy("pickup_location_id").agg(
+        *columns["trips"], *columns["total"], *columns["speed"], F.avg(F.when(after, charged)).alias("charged_share")
+    )
+
+
+def trips_in_progress(silver: DataFrame) -> DataFrame:
+    """Per clock hour, the most trips under way at one instant and the minutes
+    that trips spent in it.
+
+    Each trip is cut at the full hours, so an hour needs no other hour's trips.
+    Starts and ends at the same instant are summed before the running total, which
+    leaves at most one row per instant of an hour to sort.
+    """
+    epoch, hour = F.lit("1970-01-01").cast("timestamp_ntz"), 3_600_000_000
+
+    def micros(column: str) -> Column:
+        fraction = (F.extract(F.lit("SECOND"), F.col(column)) * 1_000_000).cast("long") % 1_000_000
+        return whole_seconds(F.col(column)) * 1_000_000 + fraction
+
+    trips = silver.select(micros("pickup_datetime").alias("start"), micros("dropoff_datetime").alias("end"))
+    hours = F.sequence(F.floor(F.col("start") / hour), F.floor((F.col("end") - 1) / hour))
+    cut = trips.withColumn("hour", F.explode(hours)).select(
+        "hour", F.greatest("start", F.col("hour") * hour).alias("start"), F.least("end", (F.col("hour") + 1) * hour).alias("end")
+    )
+    ends = F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
+    ))
+    changes = cut.select("hour", ends.alias("e")).groupBy("hour", "e.at").agg(
+        F.sum("e.change").alias("change"), F.sum(-F.col("e.change") * (F.col("e.at") - F.col("hour") * hour)).alias("time")
+    )
+    running = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    return changes.withColumn("running", running).groupBy("hour").agg(
+        F.max("running").alias("peak_in_progress"), (F.sum("time") / 60_000_000).alias("trip_minutes")
+    ).select((epoch + F.make_dt_interval(hours=F.col("hour").cast("int"))).alias("window_start"), "peak_in_progress", "trip_minutes")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -18,7 +18,7 @@ from tripstar.operators.clean import (
     typed_trips,
     zone_fare_bounds,
 )
-from tripstar.operators.fact import classify_fixes
+from tripstar.operators.fact import CORRECTABLE_COLUMNS, classify_fixes, distinct_fixes
 from tripstar.schemas import RAW_COLUMNS, RAW_MEASURE_COLUMNS, TRIP_RECORD_SCHEMA, TYPED_NAMES
 from tripstar.sources.bronze import with_file_period
 
@@ -298,6 +298,30 @@ def fix_audit(fixes: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def trip_amount_history(fixes: DataFrame, fact: DataFrame) -> DataFrame:
+    """Every version of a corrected trip's amounts with the time it held.
+
+    Version 0 has the loaded amounts. Of several fixes at one instant the largest
+    fix_id counts. Where a fix has NULL, the loaded amount holds again. Fixes
+    without a known trip are left out.
+    """
+    amounts = CORRECTABLE_COLUMNS
+    fix = F.struct("fix_id", "fixed_by", "reason", *amounts)
+    versions = (
+        distinct_fixes(fixes).where(F.col("trip_id").isNotNull())
+        .groupBy("trip_id", F.col("fixed_at").alias("valid_from")).agg(F.max_by(fix, "fix_id").alias("fix"))
+    )
+    loaded = fact.select("trip_id", *amounts).join(versions.select("trip_id").distinct(), "trip_id", "left_semi")
+    corrected = versions.join(loaded, "trip_id").select(
+        "trip_id", "valid_from", *[F.coalesce(f"fix.{c}", c).alias(c) for c in amounts], "fix.fix_id", "fix.fixed_by", "fix.reason"
+    )
+    in_order = Window.partitionBy("trip_id").orderBy(F.col("valid_from").asc_nulls_first())
+    return corrected.unionByName(loaded, allowMissingColumns=True).select(
+        "trip_id", (F.row_number().over(in_order) - 1).alias("version"), "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"),
+        *amounts, "fix_id", "fixed_by", "reason",
+    )
+
+
 # Multiples of the zone's standard deviation compared by the sensitivity report.
 SENSITIVITY_SIGMAS = (2.0, 3.0, 4.0)
 
