@@ -281,7 +281,9 @@ def segment(documents: DataFrame, model: str, dropout: float, seed: int, id_colu
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "i4")), mask=texts.is_null())
 
     key = F.xxhash64(F.lit(seed), F.col(id_column))
-    return documents.withColumn("ids", encode(key, F.col(text_column).cast("string")))
+    # It is deterministic, but Spark would else run it again for each use of ids.
+    once = encode.asNondeterministic()
+    return documents.withColumn("ids", once(key, F.col(text_column).cast("string")))
 
 
 def decoded(ids: Column, model: str, model_folder: str | None = None) -> Column:
