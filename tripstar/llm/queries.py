@@ -76,11 +76,9 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment all documents with merge-dropout and decode them again: the
     piece ids, their number, and whether the decoded text is the original."""
     new_workspace(spark, "segments")
-    model = "piece_bpe_32k.model"
     documents = _read(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = segmenting.segment(documents, model, dropout=0.1, seed=1)
-    text = encoded.withColumn("decoded", segmenting.decoded(F.col("ids"), model))
-    return text.select(
+    segmented = segmenting.segment(documents, "piece_bpe_32k.model", dropout=0.1, seed=1, decode=True)
+    return segmented.select(
         "doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_pieces"),
         F.sha2("decoded", 256).alias("decoded_sha256"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
     )

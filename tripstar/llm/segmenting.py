@@ -27,6 +27,8 @@ SPACE = "▁"  # stands for a space in the model's pieces
 _PORTION = 60_000
 #: Parts up to which a word is merged together with others.
 _SHORT = 24
+#: Texts that a worker holds as Python objects at once.
+_SLICE = 500
 _PIECE_BITS = 20
 _NONE = 1 << 62
 _FIRST_SPACE = re.compile("(?<! ) ")
@@ -266,31 +268,48 @@ def _path(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def segment(documents: DataFrame, model: str, dropout: float, seed: int, id_column: str = "doc_id", text_column: str = "text", model_folder: str | None = None) -> DataFrame:
+def segment(
+    documents: DataFrame, model: str, dropout: float, seed: int, id_column: str = "doc_id", text_column: str = "text",
+    model_folder: str | None = None, decode: bool = False,
+) -> DataFrame:
     """Add ``ids``, a sampled segmentation of every whole text.
 
     A document's id and the seed give its key, so equal texts under other ids
     vary. A null text has null ids, an empty one none. All rows and other columns
-    stay; a column named ids is replaced.
+    stay; a column named ids is replaced. With ``decode``, the same task decodes
+    the ids again and adds the text they give as ``decoded``.
     """
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def encode(keys: pa.Array, texts: pa.Array) -> pa.Array:
+    kind = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))] + [T.StructField("decoded", T.StringType())] * decode)
+
+    @F.arrow_udf(kind)
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         pieces = piece_model(_path(model, model_folder))
-        ids = pieces.encode(texts.to_pylist(), dropout, keys.to_pylist())
-        ends = np.cumsum([0, *(len(row) // 4 for row in ids)], dtype="i4")
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "i4")), mask=texts.is_null())
+        for keys, texts in batches:
+            # Small slices keep a worker's memory far below the size of a batch.
+            for start in range(0, len(texts), _SLICE):
+                part = texts.slice(start, _SLICE)
+                ids = pieces.encode(part.to_pylist(), dropout, keys.slice(start, _SLICE).to_pylist())
+                ends = np.cumsum([0, *(len(row) // 4 for row in ids)], dtype="i4")
+                columns = [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "i4")), mask=part.is_null())]
+                if decode:
+                    columns.append(_decode(pieces, columns[0]))
+                yield pa.StructArray.from_arrays(columns, kind.names)
 
     key = F.xxhash64(F.lit(seed), F.col(id_column))
     # It is deterministic, but Spark would else run it again for each use of ids.
     once = encode.asNondeterministic()
-    return documents.withColumn("ids", once(key, F.col(text_column).cast("string")))
+    found = documents.withColumn("_segmented", once(key, F.col(text_column).cast("string")))
+    return found.withColumns({name: F.col("_segmented")[name] for name in kind.names}).drop("_segmented")
+
+
+def _decode(pieces: PieceModel, rows: pa.Array) -> pa.Array:
+    return pa.array((None if r.values is None else pieces.decode(r.values.to_numpy().tolist()) for r in rows), pa.string())
 
 
 def decoded(ids: Column, model: str, model_folder: str | None = None) -> Column:
     """The texts that piece ids stand for; null for null."""
     @F.arrow_udf(T.StringType())
     def decode(rows: pa.Array) -> pa.Array:
-        pieces = piece_model(_path(model, model_folder))
-        return pa.array([None if r.values is None else pieces.decode(r.values.to_numpy().tolist()) for r in rows], pa.string())
+        return _decode(piece_model(_path(model, model_folder)), rows)
 
     return decode(ids)
