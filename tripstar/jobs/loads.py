@@ -21,9 +21,12 @@ from tripstar.jobs.lakehouse import (
     star_of,
 )
 from tripstar.operators.dimensions import DIMENSION_BUILDERS, DIMENSION_KEYS
+from tripstar.operators.keys import max_id
 from tripstar.plans import gold as g
 from tripstar.plans import scenarios as sc
 from tripstar.plans import silver as s
+from tripstar.plans.rejects import recover_stray_trips as recover
+from tripstar.plans.summaries import refresh_zone_days, scan_zone_days
 from tripstar.schemas import (
     FACT_COLUMNS,
     RAW_COLUMNS,
@@ -118,6 +121,41 @@ def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_fact(spark, layout.gold)
 
 
+def backfill_text_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star of the typed feed, extended backwards by the text export's
+    months, oldest first."""
+    layout = fresh_layout(spark, "text-backfill")
+    g.gold_full_load(spark, silver_of(spark, data_dir), layout.gold)
+    s.silver_from_text_feed(raw_text(spark, data_dir), layout.silver)
+    for year, month in sc.stored_periods(spark, layout.silver):
+        g.silver_month_to_gold(spark, layout.silver, layout.gold, year, month)
+    return scan_fact(spark, layout.gold)
+
+
+def recover_stray_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the valid trips that were filed with another month's file into a
+    full star; returns the trips this adds."""
+    layout, shared = fresh_layout(spark, "strays"), shared_layers(spark, data_dir)
+    g.gold_full_load(spark, silver_of(spark, data_dir), layout.gold)
+    last = max_id(scan_fact(spark, layout.gold), "trip_id")
+    recover(spark, scan_bronze(spark, shared.bronze), sc.stored_periods(spark, shared.bronze), layout.gold)
+    return scan_fact(spark, layout.gold).where(F.col("trip_id") > last)
+
+
+def refresh_zone_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily zone summary kept up to date through two loads and the
+    corrections."""
+    layout = fresh_layout(spark, "zone-days")
+    summary = f"{layout.root}/zone_days"
+    silver = silver_of(spark, data_dir, with_period=True)
+    for part in (sc.in_periods(silver, FIRST_HALF), silver):
+        g.incremental_gold(spark, part, layout.gold)
+        refresh_zone_days(spark, layout.gold, summary)
+    g.upsert_fact(spark, raw_fixes(spark, data_dir), layout.gold)
+    refresh_zone_days(spark, layout.gold, summary)
+    return scan_zone_days(spark, summary)
+
+
 def reload_republished_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full load, then a reload of every month whose file was republished."""
     layout = _landed(spark, data_dir, "reload")

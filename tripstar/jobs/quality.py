@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstar.jobs.lakehouse import raw_arrivals, raw_fixes, raw_text, raw_trips, shared_layers, silver_of, star_of
+from tripstar.jobs.lakehouse import fresh_layout, raw_arrivals, raw_fixes, raw_text, raw_trips, shared_layers, silver_of, star_of
 from tripstar.plans import reports as r
+from tripstar.plans.rejects import quarantine_all_months, scan_quarantine
 from tripstar.sources.bronze import scan_bronze
 from tripstar.sources.raw import table_path
 
@@ -88,3 +89,10 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_amount_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.trip_amount_history(raw_fixes(spark, data_dir), star_of(spark, data_dir)["fact_trips"])
+
+
+def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw trips that cleaning rejects, with the reasons, stored by month."""
+    path = f"{fresh_layout(spark, 'quarantine').root}/rejected_trips"
+    quarantine_all_months(_bronze(spark, data_dir), path)
+    return scan_quarantine(spark, path)

@@ -134,8 +134,14 @@ def bronze_to_gold(
     silver rows, numbered above the largest stored trip id. Other months
     are untouched, so months can load in any order and be reloaded.
     """
+    silver_month(spark, bronze_path, silver_path, f"{year:04d}", f"{month:02d}")
+    silver_month_to_gold(spark, silver_path, gold_path, year, month)
+
+
+def silver_month_to_gold(spark: SparkSession, silver_path: str, gold_path: str, year: int, month: int) -> None:
+    """Replace one month's facts by its stored silver rows, older or newer than
+    what the star holds. Other months and stored ids do not change."""
     y, m = f"{year:04d}", f"{month:02d}"
-    silver_month(spark, bronze_path, silver_path, y, m)
     period = scan_silver(spark, silver_path, with_period=True).where((F.col("year") == y) & (F.col("month") == m))
     period = period.drop("year", "month")
     dims = load_dimensions(spark, period, gold_path)

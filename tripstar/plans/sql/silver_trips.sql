@@ -25,7 +25,7 @@ typed AS (
     CASE WHEN CAST(congestion_surcharge AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE congestion_surcharge END AS congestion_surcharge,
     CASE WHEN CAST(Airport_fee AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE Airport_fee END AS airport_fee,
     CASE WHEN CAST(cbd_congestion_fee AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE cbd_congestion_fee END AS cbd_congestion_fee,
-    ehailFee AS ehail_fee
+    ehailFee AS ehail_fee, bronze AS raw_row
   FROM bronze
 ),
 staged AS (
