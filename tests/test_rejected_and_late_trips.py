@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tripstar.jobs import models
 from tripstar.jobs.lakehouse import fresh_layout, shared_layers, silver_of
 from tripstar.jobs.loads import FIRST_HALF
+from tripstar.operators.fact import fact_rows
 from tripstar.plans import gold, rejects, scenarios, summaries
 from tripstar.schemas import RAW_COLUMNS
 from tripstar.sources.bronze import scan_bronze
-from tripstar.sources.tables import scan_fact
+from tripstar.sources.tables import replace_fact_month, scan_fact
 
 
 @pytest.fixture
@@ -75,9 +76,6 @@ def test_summary_rewrites_only_touched_dates(spark, small_dir):
     # A month that loses all its trips leaves the summary.
     empty = silver.limit(0).select(*[c for c in silver.columns if c not in ("year", "month")])
     dims = gold.load_dimensions(spark, empty, layout.gold)
-    from tripstar.operators.fact import fact_rows
-    from tripstar.sources.tables import replace_fact_month
-
     replace_fact_month(fact_rows(spark, empty, dims, 0), layout.gold, 2024, 9)
     gone = summaries.refresh_zone_days(spark, layout.gold, summary)
     assert gone and {(d.year, d.month) for d in gone} == {(2024, 9)}
