@@ -23,7 +23,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     measure = quality.measured(F.col("text").cast("string"))
     features = stored(docs.select("doc_id", F.col("lang").alias("stratum"), measure.alias("features")), f"{folder}/features")
-    cutoffs = quality.fit_cutoffs(quality.labelled_features(features, labels))
+    cutoffs = quality.fit_cutoffs(quality.labelled_features(features, labels), pool=True)
     judged = docs.withColumn("_features", measure)
     return judged.where(~quality.rejected(F.col("_features"), F.col("lang"), cutoffs)).select(*docs.columns)
 

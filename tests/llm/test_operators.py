@@ -258,6 +258,31 @@ def test_quality_measures_and_cutoffs(spark):
     assert {(r["stratum"], r["good"]): r["r"] for r in out.collect()} == {("en", True): 0, ("en", False): 1, ("de", True): 0, (None, True): 1}
 
 
+def test_few_labelled_documents_still_give_cutoffs(spark):
+    # Made-up texts: words alone are good, words with a # each are junk.
+    good = " ".join(f"w{i}" for i in range(40))
+    junk = good.replace(" ", "# ")
+    rows = [("en", good, True)] * 217 + [(lang, good, True) for lang in ("de", "fr", None)] * 30
+    rows += [(lang, junk, False) for lang in ("en", "de", "fr", None)] + [("it", junk, None), ("it", good, None)]
+    df = spark.createDataFrame(rows, "stratum string, text string, good boolean")
+    new_workspace(spark, "test")
+    measured = df.withColumn("features", quality.measured(F.col("text")))
+    cutoffs = quality.fit_cutoffs(measured, pool=True)
+    assert {(c.stratum, c.besides) for c in cutoffs} == {("en", None), (None, ("en",))}
+    out = measured.select("text", quality.rejected(F.col("features"), F.col("stratum"), cutoffs).alias("r")).distinct().collect()
+    assert {(r["text"], r["r"]) for r in out} == {(good, False), (junk, True)}
+
+
+def test_a_rule_that_good_texts_break_does_not_stop_the_others(spark):
+    # Made-up texts: good ones are in capitals, junk has a # after each word.
+    good = " ".join(f"W{i}" for i in range(40))
+    rows = [("ja", good, True)] * 300 + [("ja", good.lower().replace(" ", "# "), False)] * 5
+    df = spark.createDataFrame(rows, "stratum string, text string, good boolean")
+    new_workspace(spark, "test")
+    cutoffs = quality.fit_cutoffs(df.withColumn("features", quality.measured(F.col("text"))), pool=True)
+    assert {c.rule for c in cutoffs if c.stratum == "ja"} == {"symbols"}
+
+
 def test_archives_store_equal_pages_once(spark, folder):
     big = "é" * 600
     pages = [(1, "http://a/\r\nX: 1", big), (5, None, big), (3, "u", big), (2, "u", "small"), (4, "u", "small"), (6, "u", None), (7, "u", "\r\n\r\n" * 400), (5, None, big), (None, "u", big)]

@@ -1,15 +1,18 @@
 """Quality rules whose cutoffs come with a guarantee.
 
 Each rule rejects texts in which a share (of symbols, capitals, repeats ...) is
-above a cutoff. The cutoffs are not set by hand: on labelled documents, the
-strictest cutoff is taken at which an exact binomial test still shows that few
-good documents are rejected. Every stratum, such as a language, is tested on its
-own, and the error level is shared out between all tests.
+above a cutoff. The cutoffs are not set by hand: they are tightened one by one,
+for as long as an exact binomial test on labelled documents still shows that all
+rules together reject few good ones. Every stratum, such as a language, is tested
+on its own if it has enough good documents, the others as one pool, and the error
+level is shared out between all tests.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -91,11 +94,13 @@ def _share(f: Column, rule: str) -> Column:
 
 
 class Cutoff(NamedTuple):
-    """Texts of the stratum with a larger share are rejected by the rule."""
+    """Texts of the stratum with a larger share are rejected by the rule. With
+    ``besides``, the cutoff holds for all strata but those."""
 
     stratum: str | None
     rule: str
     above: float
+    besides: tuple[str | None, ...] | None = None
 
 
 def binomial_tail(most: int, n: int, p: float) -> float:
@@ -112,42 +117,91 @@ def _last_terms(most: int, n: int, p: float) -> range:
     return range(max(0, int(min(most, n * p) - 40 * math.sqrt(n * p + 1) - 40)), most + 1)
 
 
-def fit_cutoffs(labelled: DataFrame, features: str = "features", stratum: str = "stratum", good: str = "good") -> list[Cutoff]:
-    """The strictest safe cutoff of each rule in each stratum.
+def _tightening_order(bad: np.ndarray, n: np.ndarray) -> list[int]:
+    """The rule to tighten by one cutoff at each turn.
+
+    ``bad``: for each rule, the number of its cutoffs at which documents are
+    first rejected; ``n``: how many documents. Cutoffs that reject the most bad
+    documents for the turns they take come first, and those that reject no more
+    of them last, all rules in step.
+    """
+    at, order = [0] * len(RULES), []
+    while min(at) < len(CUTOFFS):
+        left = (bad > at).all(axis=1)
+        steps = [(to, r) for to in range(1, len(CUTOFFS) + 1) for r in range(len(RULES)) if to > at[r]]
+        to, r = max(steps, key=lambda step: n[left & (bad[:, step[1]] <= step[0])].sum() / (step[0] - at[step[1]]))  # of equals the most lenient
+        order += [r] * (to - at[r])
+        at[r] = to
+    return order
+
+
+def _safe_turns(turns: np.ndarray, n: np.ndarray, level: float) -> int:
+    """How many turns can be shown safe, one after the other. ``turns``: when
+    good documents are first rejected; ``n``: how many documents."""
+    hits = np.bincount(turns, n, len(RULES) * len(CUTOFFS) + 1)[:-1].cumsum()
+    unsafe = (i for i, h in enumerate(hits) if binomial_tail(int(h), int(n.sum()), FALSE_REJECTIONS) > level)
+    return next(unsafe, len(hits))
+
+
+def fit_cutoffs(labelled: DataFrame, features: str = "features", stratum: str = "stratum", good: str = "good", pool: bool = False) -> list[Cutoff]:
+    """The strictest safe cutoffs of all rules in each stratum.
 
     ``labelled``: a struct of features, a stratum and whether the document is
     good; null labels are left out, documents that fail the base rules too. The
-    null hypothesis is that a cutoff rejects more than its rule's share of
-    ``FALSE_REJECTIONS``. Cutoffs are tested from lenient to strict and the
-    first that can't be shown safe ends the row, so each row spends its error
-    level once; it is ``ERROR`` over the number of rows. A stratum with too few
-    good documents gets no cutoff, and rejects nothing.
-
-    Only counts by stratum, rule and cutoff reach the driver.
+    null hypothesis is that all rules together reject more than
+    ``FALSE_REJECTIONS`` of the good documents. The cutoffs are tightened in one
+    order, which depends on the bad documents only, and the first turn that can't
+    be shown safe ends it, so each stratum spends its error level once; it is
+    ``ERROR`` over the number of strata.
+
+    A stratum with too few good documents to show anything gets no cutoff of its
+    own. With ``pool``, all such strata, and those without labels, share cutoffs
+    tested on the good documents of all strata together. Their guarantee holds
+    for that pool, not for each stratum in it.
+
+    Only counts by stratum and by each rule's first rejecting cutoff reach the
+    driver.
     """
     f = F.col(features)
-    good_ones = labelled.where(F.col(good) & ~base_failed(f))
-    hits = [F.sum((_share(f, rule) > cut).cast("long")).alias(f"{rule}_{i}") for rule in RULES for i, cut in enumerate(CUTOFFS)]
-    rows = good_ones.groupBy(F.col(stratum).alias("stratum")).agg(F.count("*").alias("n"), *hits).collect()
-    allowed, level = FALSE_REJECTIONS / len(RULES), ERROR / max(1, len(rows) * len(RULES))
-    found = []
-    for row in rows:
-        for rule in RULES:
-            safe = None
-            for i, cut in enumerate(CUTOFFS):
-                if binomial_tail(row[f"{rule}_{i}"], row["n"], allowed) > level:
-                    break
-                safe = cut
-            if safe is not None:
-                found.append(Cutoff(row["stratum"], rule, safe))
+    firsts = [sum(((_share(f, rule) <= cut).cast("int") for cut in CUTOFFS), F.lit(1)).alias(rule) for rule in RULES]
+    judged = labelled.where(F.col(good).isNotNull() & ~base_failed(f)).select(F.col(stratum).alias("stratum"), F.col(good).alias("good"), *firsts)
+    rows = judged.groupBy("stratum", "good", *RULES).agg(F.count("*").alias("n")).collect()
+    first, n = np.array([[r[rule] for rule in RULES] for r in rows], int).reshape(-1, len(RULES)), np.array([r["n"] for r in rows], int)
+    is_good = np.array([r["good"] for r in rows], bool)
+    order = _tightening_order(first[~is_good], n[~is_good])
+    turn_of = np.array([[*(i for i, r in enumerate(order) if r == rule), len(order)] for rule in range(len(RULES))])
+    turns = turn_of[np.arange(len(RULES)), first - 1].min(axis=1)
+
+    strata = {r["stratum"] for r in rows if r["good"]}
+    level = ERROR / max(1, len(strata))
+    safe, few = {}, False
+    for name in strata:
+        own = is_good & np.array([r["stratum"] == name for r in rows])
+        if binomial_tail(0, int(n[own].sum()), FALSE_REJECTIONS) <= level:
+            safe[name] = _safe_turns(turns[own], n[own], level)
+        else:
+            few = True
+    found = [Cutoff(name, *cutoff) for name, last in safe.items() for cutoff in _cutoffs_after(order[:last])]
+    if pool and strata:
+        # What is safe in every stratum is safe in the pool, without a test more.
+        last = _safe_turns(turns[is_good], n[is_good], level) if few else min(safe.values())
+        found += [Cutoff(None, *cutoff, tuple(safe)) for cutoff in _cutoffs_after(order[:last])]
     return found
 
 
+def _cutoffs_after(order: list[int]) -> list[tuple[str, float]]:
+    return [(rule, CUTOFFS[order.count(r) - 1]) for r, rule in enumerate(RULES) if r in order]
+
+
 def rejected(f: Column, stratum: Column, cutoffs: list[Cutoff]) -> Column:
     """Whether the base rules or a stratum's cutoffs reject a text."""
     failed = base_failed(f)
     for c in cutoffs:
-        failed = failed | (stratum.eqNullSafe(F.lit(c.stratum)) & (_share(f, c.rule) > c.above))
+        if c.besides is None:
+            concerned = stratum.eqNullSafe(F.lit(c.stratum))
+        else:
+            concerned = ~reduce(or_, (stratum.eqNullSafe(F.lit(s)) for s in c.besides), F.lit(False))
+        failed = failed | (concerned & (_share(f, c.rule) > c.above))
     return failed
 
 

@@ -86,11 +86,12 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure all documents and reject those beyond the cutoffs that labelled
-    documents of their language show to be safe."""
+    documents show to be safe: those of their language, or of all languages
+    together where it has too few."""
     folder = new_workspace(spark, "quality")
     measured = _read(spark, data_dir, "documents").select("doc_id", F.col("lang").alias("stratum"), quality.measured(F.col("text").cast("string")).alias("features"))
     features = stored(measured, f"{folder}/features")
-    cutoffs = quality.fit_cutoffs(quality.labelled_features(features, _read(spark, data_dir, "labels")))
+    cutoffs = quality.fit_cutoffs(quality.labelled_features(features, _read(spark, data_dir, "labels")), pool=True)
     f = F.col("features")
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return features.select(
