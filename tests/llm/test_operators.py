@@ -130,6 +130,16 @@ def test_urls_follow_rules_then_neighbours(spark, folder):
     assert got[8][:3] == ("spam.com", "/fr/", None)
 
 
+def test_distrust_reaches_all_hosts_that_it_should(spark, folder):
+    # Host k links to host k - 1 only, and host 0 is blocked.
+    pages = [(k, f"http://h{k}.net/", f'<a href="http://h{k - 1}.net/">' if k else "") for k in range(19)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r["page_id"]: r for r in links.judge_urls(df, [links.Rule("block", "h0.net", "/")], folder).collect()}
+    for k, row in got.items():
+        assert row["distrust"] == pytest.approx(0.15 * 0.85**k, abs=links.SETTLED)
+        assert row["verdict"] == ("block" if k <= 16 else "allow")
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 @pytest.mark.parametrize("partitions", ["2", "60"])  # with 60, common lines fill several partitions
 def test_repeated_lines_are_dropped_everywhere(spark, docs, folder, keep_first, partitions):

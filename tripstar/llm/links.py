@@ -20,11 +20,14 @@ from tripstar.llm.storage import stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
-#: Share of a host's score that its neighbours give, and steps of the flow.
-DAMPING, STEPS = 0.85, 8
+#: Share of a host's score that its neighbours give, and steps of the flow
+#: between two looks at whether it has settled.
+DAMPING, STEPS = 0.85, 4
 #: A host is blocked if distrust reaches the first figure and makes up more
 #: than the second of all its score.
 LEAST_DISTRUST, DISTRUST_SHARE = 0.01, 0.75
+#: Scores have settled when no host's can grow by more than this.
+SETTLED = LEAST_DISTRUST / 1000
 
 
 class Rule(NamedTuple):
@@ -82,6 +85,11 @@ def spread_scores(links: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
     join on the sending host and one sum by the receiving host, so a host with
     very many links is summed in parts. Scores are written below ``folder``
     every few steps, which keeps plans short.
+
+    Scores start from what the seeds give and only grow, each step adding at
+    most ``DAMPING`` times what the step before added to all hosts together. So
+    the growth of their sum bounds what any host can still gain, even where many
+    long chains of links meet, and steps go on until that is below ``SETTLED``.
     """
     ways = [("trust", "source", "target"), ("distrust", "target", "source")]
     parts = []
@@ -91,13 +99,18 @@ def spread_scores(links: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
         parts.append(ends.join(sent, "host").select("host", F.lit(kind).alias("kind"), "to", (F.col("n") / F.col("of")).alias("share")))
     flows = stored(parts[0].union(parts[1]), f"{folder}/flows")
     restart = seeds.select("host", "kind", ((1 - DAMPING) * F.col("weight")).alias("score"))
-    scores = seeds.select("host", "kind", F.col("weight").alias("score"))
-    for step in range(1, STEPS + 1):
-        passed = flows.join(scores, ["host", "kind"]).select(F.col("to").alias("host"), "kind", (DAMPING * F.col("share") * F.col("score")).alias("score"))
-        scores = restart.union(passed).groupBy("host", "kind").agg(F.sum("score").alias("score"))
-        if step % 4 == 0:
-            scores = stored(scores, f"{folder}/scores-{step}")
-    return scores
+    total = lambda scores: scores.agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+    scores, before, turn, fading = restart, total(restart), 0, DAMPING**STEPS
+    while True:
+        for _ in range(STEPS):
+            passed = flows.join(scores, ["host", "kind"]).select(F.col("to").alias("host"), "kind", (DAMPING * F.col("share") * F.col("score")).alias("score"))
+            scores = restart.union(passed).groupBy("host", "kind").agg(F.sum("score").alias("score"))
+        turn += 1
+        scores = stored(scores, f"{folder}/scores-{turn}")
+        after = total(scores)
+        if (after - before) * fading / (1 - fading) < SETTLED:
+            return scores
+        before = after
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], folder: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
