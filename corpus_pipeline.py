@@ -38,10 +38,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, new_workspace(spark, "simhash"), radius=3, shingle_words=3)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each near-duplicate group: the one with the smallest
+    id. Null ids come after all others, and of rows with equal ids one stays."""
+    folder = new_workspace(spark, "simhash")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    rows = stored(docs.withColumn("_row", row), f"{folder}/documents")
+    groups = simhash.near_duplicates(rows, folder, radius=3, shingle_words=3, id_column="_row")
+    first = groups.where("_row.number = component_id.number").select(F.col("_row.number").alias("_first"))
+    return rows.join(first, F.col("_row.number") == F.col("_first"), "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

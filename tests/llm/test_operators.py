@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripstar.llm import archives, links, packing, quality, repeated_lines, segmenting, sharding, simhash, sketches, token_files
 from tripstar.llm.components import connected_components
 from tripstar.llm.storage import new_workspace
@@ -213,6 +214,15 @@ def test_near_duplicates_of_odd_texts(docs, folder):
     assert groups[40] == groups[41] == groups[42] == 40  # no words
 
 
+def test_one_document_of_each_near_duplicate_group_stays(spark):
+    a, b, c, d = (" ".join(f"{k}{i}" for i in range(50)) for k in "abcd")
+    rows = [(3, a), (1, a), (1, a), (None, a), (None, b), (None, c), (None, c), (7, d), (7, d), (7, b + " " + d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert Counter(map(tuple, got.collect())) == Counter([(1, a), (None, b), (None, c), (7, d), (7, b + " " + d)])
+
+
 def test_components_of_a_long_chain(spark, folder):
     chain = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r["root"] for r in connected_components(chain, folder).collect()} == {0}
