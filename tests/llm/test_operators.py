@@ -116,6 +116,14 @@ def test_plans_use_every_length_exactly(seed):
     assert used == histogram and sum(times for _, times in plan) <= 1.01 * least + 2
 
 
+def test_small_tables_are_planned_by_the_program_too():
+    # Best fit alone takes 17 sequences.
+    histogram = {3: 1, 5: 1, 6: 1, 7: 1, 8: 1, 9: 1, 10: 4, 12: 1, 13: 2, 16: 2, 17: 1, 18: 1, 20: 2, 21: 1, 25: 1, 27: 3, 28: 1, 29: 1, 30: 2}
+    plan = packing.plan_sequences(histogram, 30)
+    assert sum((Counter(config * times) for config, times in plan), Counter()) == histogram
+    assert sum(times for _, times in plan) == 16
+
+
 def test_urls_follow_rules_then_neighbours(spark, folder):
     link = lambda host: f'<a href="https://{host}/x">'
     pages = [

@@ -104,8 +104,13 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[tuple
     if left and not 1 <= min(left) <= max(left) <= capacity:
         raise ValueError("piece lengths must lie between 1 and the capacity")
     bins: dict[int, Counter] = defaultdict(Counter)
-    for _ in range(PASSES):
-        if sum(left.values()) <= 2 * len(left):
+    fitted: dict[int, Counter] = defaultdict(Counter)
+    if few := sum(left.values()) <= 2 * len(left):
+        # Rounding costs most on small tables, where best fit alone may do better.
+        _best_fit(left, fitted, capacity)
+    for turn in range(PASSES):
+        # What a pass leaves over is soon too little for whole configurations.
+        if not left or turn and sum(left.values()) <= 2 * len(left):
             break
         lengths = np.array(sorted(left))
         priced = _price_configurations(lengths, np.array([left[k] for k in lengths], float), capacity)
@@ -118,6 +123,8 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[tuple
                     left[k] -= times
         left = {k: v for k, v in left.items() if v}
     _best_fit(left, bins, capacity)
+    if few:
+        bins = min(bins, fitted, key=lambda b: sum(sum(of_space.values()) for of_space in b.values()))
     return [(config, times) for of_space in bins.values() for config, times in of_space.items() if times]
 
 
