@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm import archives, links, packing, quality, repeated_lines, segmenting, sharding, simhash, token_files
+from tripstar.llm import archives, links, minhash, packing, quality, repeated_lines, segmenting, sharding, simhash, token_files
 from tripstar.llm.storage import new_workspace, stored
 
 END_ID = 2
@@ -72,6 +72,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 80 % of their four-word shingles and
+    keep the first of each group."""
+    groups = minhash.near_duplicates(_read(spark, data_dir, "documents"), new_workspace(spark, "minhash"), similarity=0.8, shingle_words=4)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment all documents with merge-dropout and decode them again: the
     piece ids, their number, and whether the decoded text is the original."""
