@@ -37,7 +37,7 @@ TEXTS = make_texts()
 @pytest.fixture(scope="module")
 def docs(spark):
     df = spark.createDataFrame(TEXTS, "doc_id long, text string").repartition(3)
-    clash = ["id", "part", "length", "number", "copy", "position", "fingerprint", "key", "size", "shard", "n_lines", "_tie"]
+    clash = ["id", "part", "length", "number", "copy", "position", "fingerprint", "key", "size", "shard", "n_lines", "n_dropped", "slot", "tie"]
     return df.select("*", *(F.lit("x").alias(c) for c in clash))
 
 
@@ -158,7 +158,7 @@ def test_repeated_lines_are_dropped_everywhere(spark, docs, folder, keep_first,
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         bitmaps = repeated_lines.repeated_lines(docs, folder, min_documents=3, keep_first=keep_first)
-        got = Counter((r["doc_id"], r["text"]) for r in repeated_lines.drop_lines(docs.drop("n_lines"), bitmaps).collect())
+        got = Counter((r["doc_id"], r["text"]) for r in repeated_lines.drop_lines(docs, bitmaps).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
@@ -180,7 +180,7 @@ def test_repeated_lines_are_dropped_everywhere(spark, docs, folder, keep_first,
 
 
 def test_shards_are_contiguous_and_even(docs, folder):
-    rows = docs.where("doc_id < 48").select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).alias("bytes"))
+    rows = docs.where("doc_id < 48").withColumn("bytes", F.octet_length(F.coalesce("text", F.lit(""))))
     got = sharding.balanced_shards(rows, ["doc_id"], F.col("bytes") + 8, 4, folder).orderBy("doc_id", "slot").collect()
     shards = [r["shard"] for r in got]
     assert shards == sorted(shards) and len(got) == 49

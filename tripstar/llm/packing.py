@@ -10,7 +10,8 @@ with the least total weight of configurations. Multiplicative weights price
 the lengths, up where they are under-covered and down where over-covered, and
 an unbounded-knapsack dynamic program finds the best fillings at those prices.
 Configurations are rounded down to whole numbers; what is left over goes
-through the program again, and the last few pieces are placed by best fit.
+through the program again, and the last few pieces are placed by best fit. Should
+best fit alone ever need fewer sequences, its plan is taken.
 """
 
 from __future__ import annotations
@@ -104,10 +105,10 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[tuple
     if left and not 1 <= min(left) <= max(left) <= capacity:
         raise ValueError("piece lengths must lie between 1 and the capacity")
     bins: dict[int, Counter] = defaultdict(Counter)
+    # Rounding can cost the program's plan more than best fit alone loses, so the
+    # shorter of the two plans counts. Both depend on the number of lengths only.
     fitted: dict[int, Counter] = defaultdict(Counter)
-    if few := sum(left.values()) <= 2 * len(left):
-        # Rounding costs most on small tables, where best fit alone may do better.
-        _best_fit(left, fitted, capacity)
+    _best_fit(left, fitted, capacity)
     for turn in range(PASSES):
         # What a pass leaves over is soon too little for whole configurations.
         if not left or turn and sum(left.values()) <= 2 * len(left):
@@ -123,8 +124,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[tuple
                     left[k] -= times
         left = {k: v for k, v in left.items() if v}
     _best_fit(left, bins, capacity)
-    if few:
-        bins = min(bins, fitted, key=lambda b: sum(sum(of_space.values()) for of_space in b.values()))
+    bins = min(bins, fitted, key=lambda b: sum(sum(of_space.values()) for of_space in b.values()))
     return [(config, times) for of_space in bins.values() for config, times in of_space.items() if times]
 
 
@@ -207,7 +207,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, folder: str) -> DataFrame:
     histogram = {r["length"]: r["n"] for r in made.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = Places(plan_sequences(histogram, capacity))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = made.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("numbered_before"))
+    numbered = made.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    # One row for each task, so the table stays small enough to send everywhere.
+    by_length = F.map_from_entries(F.collect_list(F.struct(F.col("length").cast("int"), "before")))
+    starts = numbered.groupBy("part").agg(by_length.alias("known")).select(
+        "part", F.transform(F.sequence(F.lit(0), F.lit(capacity)), lambda k: F.try_element_at("known", k)).alias("_before"),
+    )
     columns = pieces.columns
 
     def place(batches):
@@ -219,4 +224,5 @@ def pack_pieces(pieces: DataFrame, capacity: int, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*kept, pa.array(sequences), pa.array(offsets)], [*columns, "sequence_id", "offset"])
 
     schema = T.StructType([*pieces.schema.fields]).add("sequence_id", "long").add("offset", "long")
-    return pieces.join(starts, ["part", "length"]).mapInArrow(place, schema).drop("part", "number")
+    numbered = pieces.join(starts, "part").select(*columns, F.get("_before", F.col("length").cast("int")).alias("numbered_before"))
+    return numbered.mapInArrow(place, schema).drop("part", "number")

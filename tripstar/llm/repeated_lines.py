@@ -195,8 +195,10 @@ def _kept_lines(texts: pd.Series, bitmaps: pd.Series) -> pd.Series:
 
 def drop_lines(documents: DataFrame, bitmaps: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Documents with only the lines that ``bitmaps`` keeps, joined by newlines,
-    and two more columns: n_lines before and n_dropped. Other texts stay as they
-    are, null included. All other columns and all rows stay."""
+    and two more columns: n_lines before and n_dropped, which replace columns of
+    these names. Other texts stay as they are, null included. All other columns and
+    all rows stay."""
+    documents = documents.drop("n_lines", "n_dropped")
     text = F.col(text_column)
     marks = bitmaps.select(F.col("id").alias("_id"), F.col("copy").alias("_copy"), F.col("n_dropped").alias("_dropped"), F.col("kept").alias("_kept"))
     joined = documents.withColumn("_own", _copy(id_column, text_column)).join(marks, F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_copy")), "left")
