@@ -7,8 +7,9 @@ differ, and correcting for those that agree by chance, estimates how alike the s
 are. What may be alike enough is then confirmed on the full sets.
 
 Two rounds keep the number of pairs small where very many texts are alike. First
-each bucket's members are compared with its smallest only. That joins most groups,
-and the second round compares what is still in different groups.
+each set is compared with one other only: of the smallest members of its buckets,
+the one that it meets most often. That joins most groups, and the second round
+compares what is still in different groups.
 """
 
 from __future__ import annotations
@@ -146,7 +147,8 @@ def near_duplicates(
     marks = sets.select("set", "n_shingles", "signature")
     of = lambda side: marks.select(F.col("set").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("signature").alias(f"signature_{side}"))
     near = (F.least("n_a", "n_b") >= F.lit(similarity) * F.greatest("n_a", "n_b") - 1e-9) & (estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= least_estimate(similarity))
-    stars = members.where("first < set").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
+    met = members.where("first < set").groupBy(F.col("set").alias("b"), "first").count()
+    stars = met.groupBy("b").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("a"))
     stars = stars.join(of("a"), "a").join(of("b"), "b").where(near).select("a", "b")
     links = _confirmed(stars, rows, sets, similarity, shingle_words, f"{folder}/stars")
 
