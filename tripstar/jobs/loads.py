@@ -20,7 +20,7 @@ from tripstar.jobs.lakehouse import (
     silver_of,
     star_of,
 )
-from tripstar.operators.dimensions import DIMENSION_BUILDERS, DIMENSION_KEYS
+from tripstar.operators.dimensions import DIMENSION_KEYS
 from tripstar.operators.keys import max_id
 from tripstar.plans import gold as g
 from tripstar.plans import scenarios as sc
@@ -28,6 +28,7 @@ from tripstar.plans import silver as s
 from tripstar.plans.rejects import recover_stray_trips as recover
 from tripstar.plans.summaries import refresh_zone_days, scan_zone_days
 from tripstar.schemas import (
+    DIMENSION_SCHEMAS,
     FACT_COLUMNS,
     RAW_COLUMNS,
     SILVER_COLUMNS,
@@ -254,7 +255,7 @@ def merge_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     flags = {"dim_location": "is_airport", "dim_payment_type": "is_cancellation"}
     parts = []
-    for name in DIMENSION_BUILDERS:
+    for name in DIMENSION_SCHEMAS:
         key, id_col = DIMENSION_KEYS[name]
         natural = F.date_format(key, "yyyy-MM-dd") if name == "dim_date" else F.col(key).cast("string")
         parts.append(

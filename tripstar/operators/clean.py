@@ -285,6 +285,7 @@ def zone_fare_bounds(judged: DataFrame, sigmas: float = FARE_BOUND_SIGMAS) -> Da
             F.count("fare_amount").alias("fares"),
             F.avg("fare_amount").alias("mean_fare"),
             F.stddev_samp("fare_amount").alias("stddev_fare"),
+            F.min("fare_amount").alias("lowest_fare"),
         )
         .withColumn("upper_bound", F.col("mean_fare") + F.lit(sigmas) * F.col("stddev_fare"))
     )

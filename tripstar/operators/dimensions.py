@@ -3,12 +3,17 @@ into stored dimensions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import count
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripstar.functions.codes import is_cancellation
 from tripstar.functions.timeparts import calendar_parts
-from tripstar.operators.keys import max_id_subquery, number_members
+from tripstar.schemas import DIMENSION_SCHEMAS
 
 # Natural key and surrogate key of each keyed dimension.
 DIMENSION_KEYS = {
@@ -20,28 +25,6 @@ DIMENSION_KEYS = {
 }
 
 
-def date_members(silver: DataFrame) -> DataFrame:
-    dates = silver.select("pickup_date").distinct()
-    return dates.withColumns(calendar_parts(F.col("pickup_date")))
-
-
-def time_members(silver: DataFrame) -> DataFrame:
-    return silver.select("pickup_hour").distinct()
-
-
-def rate_code_members(silver: DataFrame) -> DataFrame:
-    return silver.select("rate_code").where(F.col("rate_code").isNotNull()).distinct()
-
-
-def payment_type_members(silver: DataFrame) -> DataFrame:
-    return (
-        silver.select("payment_type")
-        .where(F.col("payment_type").isNotNull())
-        .distinct()
-        .withColumn("is_cancellation", is_cancellation(F.col("payment_type")))
-    )
-
-
 def zone_airport_flags(silver: DataFrame) -> DataFrame:
     """Per zone, whether its pickups and its dropoffs ever paid an airport fee.
 
@@ -76,83 +59,61 @@ def zone_airport_flags(silver: DataFrame) -> DataFrame:
     )
 
 
-def location_members(silver: DataFrame) -> DataFrame:
-    """Every zone at either end, flagged as an airport when any trip touching
-    it paid an airport fee (a dropoff zone of an airport trip included)."""
-    return zone_airport_flags(silver).select("location_id", "is_airport")
-
-
-def dim_date(silver: DataFrame, offset: int = 0) -> DataFrame:
-    return number_members(date_members(silver), ["pickup_date"], "date_id", offset).select(
-        "pickup_date", "year", "month", "day", "day_of_week", "quarter", "date_id"
-    )
-
-
-def dim_time(silver: DataFrame, offset: int = 0) -> DataFrame:
-    return number_members(time_members(silver), ["pickup_hour"], "time_id", offset)
-
-
-def dim_rate_code(silver: DataFrame, offset: int = 0) -> DataFrame:
-    return number_members(rate_code_members(silver), ["rate_code"], "rate_code_id", offset)
-
-
-def dim_payment_type(silver: DataFrame, offset: int = 0) -> DataFrame:
-    return number_members(payment_type_members(silver), ["payment_type"], "payment_type_id", offset).select(
-        "payment_type", "is_cancellation", "payment_type_id"
-    )
-
-
-def dim_location(silver: DataFrame) -> DataFrame:
-    return location_members(silver)
-
-
-MEMBER_BUILDERS = {
-    "dim_date": date_members,
-    "dim_time": time_members,
-    "dim_rate_code": rate_code_members,
-    "dim_payment_type": payment_type_members,
-}
-
-DIMENSION_BUILDERS = {
-    "dim_date": dim_date,
-    "dim_time": dim_time,
-    "dim_location": dim_location,
-    "dim_rate_code": dim_rate_code,
-    "dim_payment_type": dim_payment_type,
-}
-
-
-def new_members(stored: DataFrame, silver: DataFrame, name: str) -> DataFrame:
-    """Members of ``silver`` whose natural key is not stored yet, numbered
-    above the stored maximum in natural-key order. Stored ids never change
+class Members(NamedTuple):
+    """Dimension members: natural keys with their surrogate ids, and zones with
+    their airport flags. There is one for each day, hour, label or zone, however
+    many trips there are."""
+
+    ids: dict[str, dict]
+    zones: dict[int, bool]
+
+
+def observed_members(silver: DataFrame) -> Members:
+    """All members of the rows, not numbered yet, in one pass over them. Every
+    task keeps one value of each, so a busy zone costs no more than others."""
+    paid = F.coalesce(F.col("airport_fee") > 0, F.lit(False))
+    keys = {name: key for name, (key, id_col) in DIMENSION_KEYS.items() if id_col}
+    ends = [F.collect_set(F.struct(zone, paid)).alias(zone) for zone in ("pickup_location_id", "dropoff_location_id")]
+    found = silver.agg(*(F.collect_set(key).alias(name) for name, key in keys.items()), *ends).first()
+    zones: dict[int, bool] = {}
+    for zone, flag in [*found["pickup_location_id"], *found["dropoff_location_id"]]:
+        zones[zone] = zones.get(zone, False) or flag
+    return Members({name: dict.fromkeys(sorted(found[name])) for name in keys}, zones)
+
+
+def stored_members(dims: dict[str, DataFrame]) -> Members:
+    """The members of stored dimensions, read in one job."""
+    def slim(name: str) -> DataFrame:
+        key, id_col = DIMENSION_KEYS[name]
+        of = {"pickup_date": "date", "pickup_hour": "int", "location_id": "int"}
+        columns = {kind: F.col(key) if of.get(key, "string") == kind else F.lit(None).cast(kind) for kind in ("date", "int", "string")}
+        flag = F.lit(None).cast("boolean") if id_col else F.col("is_airport")
+        number = F.col(id_col) if id_col else F.lit(None).cast("long")
+        return dims[name].select(F.lit(name).alias("name"), F.struct(*(c.alias(k) for k, c in columns.items())).alias("key"), number.alias("id"), flag.alias("flag"))
+
+    members = Members({name: {} for name, (_, id_col) in DIMENSION_KEYS.items() if id_col}, {})
+    for name, key, number, flag in reduce(DataFrame.union, map(slim, DIMENSION_KEYS)).collect():
+        value = next(v for v in key if v is not None)
+        if name in members.ids:
+            members.ids[name][value] = number
+        else:
+            members.zones[value] = flag
+    return members
+
+
+def new_members(spark: SparkSession, name: str, stored: dict, observed: dict) -> DataFrame | None:
+    """Members whose natural key is not stored yet, numbered above the stored
+    maximum in natural-key order; None if there are none. Stored ids never change
     and no natural key is stored twice."""
     key, id_col = DIMENSION_KEYS[name]
-    fresh = MEMBER_BUILDERS[name](silver).join(stored.select(key), key, "left_anti")
-    numbered = number_members(fresh, [key], id_col, max_id_subquery(stored, id_col))
-    return numbered.select(*stored.columns)
-
-
-def merge_locations(stored: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame, bool]:
-    """Merge zones: new zones are added and a stored flag becomes old OR new.
-
-    ``members`` is ``location_members`` of the rows being loaded. Returns
-    (merged table, rows to append, whether a stored flag changed; when it
-    did, the small table has to be rewritten)."""
-    new = members.withColumnRenamed("is_airport", "new_flag")
-    joined = stored.join(new, "location_id", "full_outer")
-    merged = joined.select(
-        "location_id",
-        (F.coalesce(F.col("is_airport"), F.lit(False)) | F.coalesce(F.col("new_flag"), F.lit(False))).alias(
-            "is_airport"
-        ),
-    )
-    additions = new.join(stored.select("location_id"), "location_id", "left_anti").select(
-        "location_id", F.col("new_flag").alias("is_airport")
-    )
-    changed = (
-        joined.where(F.col("is_airport").isNotNull() & ~F.col("is_airport") & F.coalesce(F.col("new_flag"), F.lit(False)))
-        .limit(1)
-        .count()
-        > 0
-    )
-    return merged, additions, changed
+    fresh = sorted(set(observed) - set(stored))
+    if not fresh:
+        return None
+    schema = DIMENSION_SCHEMAS[name]
+    rows = list(zip(fresh, count(max(stored.values(), default=0) + 1)))
+    members = spark.createDataFrame(rows, StructType([schema[key], schema[id_col]]))
+    if name == "dim_date":
+        members = members.withColumns(calendar_parts(F.col(key)))
+    if name == "dim_payment_type":
+        members = members.withColumn("is_cancellation", is_cancellation(F.col(key)))
+    return members.select(*schema.names).coalesce(1)

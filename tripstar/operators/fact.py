@@ -56,7 +56,7 @@ def fact_rows(
     order = [F.col(c).asc_nulls_first() for c in TRIP_ORDER]
     numbered = number_rows_globally(spark, keyed, order, "trip_id", offset, range_partition_count(spark, silver))
     out = numbered.select(*FACT_COLUMNS)
-    out._numbering_cache = numbered._numbering_cache
+    out._numbering = numbered._numbering
     return out
 
 

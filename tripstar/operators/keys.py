@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators.joins import bounded_broadcast
+from tripstar.session import new_workspace
 
 
 def max_id(df: DataFrame, col: str) -> int:
@@ -14,27 +16,19 @@ def max_id(df: DataFrame, col: str) -> int:
     return int(df.agg(F.coalesce(F.max(col), F.lit(0))).collect()[0][0])
 
 
-def number_members(members: DataFrame, order: list[str], id_col: str, offset: int | Column = 0) -> DataFrame:
-    """Number the rows of a small member table offset+1, offset+2, ... in
-    ``order``. Dimension member tables are small (one row per date, hour,
-    label or zone), so a single ordered window is appropriate here. The
-    offset may be a scalar subquery, so no separate job fetches it."""
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    start = offset if isinstance(offset, Column) else F.lit(offset)
-    return members.withColumn(id_col, (F.row_number().over(w) + start).cast("long"))
-
-
-def max_id_subquery(df: DataFrame, col: str) -> Column:
-    """Largest key of a table (0 when empty) as a scalar subquery."""
-    return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("long")).scalar()
-
-
 def range_partition_count(spark: SparkSession, scan: DataFrame) -> int:
     """spark.sql.shuffle.partitions, or more when ``scan``, a filtered read of
     stored files, has more file splits."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), scan.rdd.getNumPartitions())
 
 
+class Numbering(NamedTuple):
+    """Where the rows of a numbered frame are kept, and how many there are."""
+
+    folder: str
+    rows: int
+
+
 def number_rows_globally(
     spark: SparkSession,
     df: DataFrame,
@@ -48,45 +42,36 @@ def number_rows_globally(
     A global row_number would pull all rows into one task. Instead rows are
     range-partitioned on the full ordering plus a random tiebreak (so even
     a run of identical rows is spread over tasks; identical rows may take
-    their ids in either order), sorted within partitions and persisted.
-    Each partition's row count gives a running offset over a table of one
-    row per partition, which is bounded and broadcast; a row's id is that
-    offset plus its position inside its partition.
+    their ids in either order), sorted within partitions and written once to a
+    working folder with their partition and place. The number of rows in each
+    partition then gives the id that its first row has. Nothing is cached, so a
+    lost executor costs no more than its own tasks.
 
     Pass the number of the input's file splits as ``partitions`` (see
     ``range_partition_count``), so that a range partition stays about one file
-    split's size however large the load.
+    split's size however large the load. ``release_numbering`` removes the
+    working folder once the numbered rows are written.
     """
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tie = "__tie"
-    keys = order + [F.col(tie)]
-    ranged = (
-        df.withColumn(tie, F.rand(17))
-        .repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("__pid", F.spark_partition_id())
-        .withColumn("__mid", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    keys = [*order, F.col("__tie")]
+    ranged = df.withColumn("__tie", F.rand(17)).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    placed = ranged.drop("__tie").withColumn("__place", F.monotonically_increasing_id())
+    folder = new_workspace(spark, "numbering")
+    placed.write.parquet(folder)
+    placed = spark.read.schema(placed.schema).parquet(folder)
     # monotonically_increasing_id puts the partition index in the upper 31
     # bits and the position within the partition in the lower 33 bits.
-    position = F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__rows"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "__pid", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start")
-    )
-    numbered = (
-        ranged.join(bounded_broadcast(offsets), "__pid")
-        .withColumn(id_col, (F.col("__start") + position + F.lit(offset + 1)).cast("long"))
-        .drop("__pid", "__mid", "__start", tie)
-    )
-    numbered._numbering_cache = ranged
+    partition, position = F.shiftright("__place", 33), F.col("__place").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = dict(placed.groupBy(partition.cast("int")).agg(F.count("*")).collect())  # one row for each partition
+    starts = list(accumulate((counts.get(k, 0) for k in range(n)), initial=offset + 1))
+    start = F.get(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>"), partition.cast("int"))
+    numbered = placed.withColumn(id_col, start + position).drop("__place")
+    numbered._numbering = Numbering(folder, starts[-1] - offset - 1)
     return numbered
 
 
 def release_numbering(df: DataFrame) -> None:
-    """Drop the persisted rows behind a numbered frame once it is written."""
-    cached = getattr(df, "_numbering_cache", None)
-    if cached is not None:
-        cached.unpersist()
+    """Remove the working folder behind a numbered frame once it is written."""
+    if numbering := getattr(df, "_numbering", None):
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(numbering.folder)
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)

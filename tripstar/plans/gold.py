@@ -5,18 +5,17 @@ from __future__ import annotations
 import datetime
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators.dimensions import DIMENSION_BUILDERS, location_members, merge_locations, new_members
+from tripstar.operators.dimensions import new_members, observed_members, stored_members
 from tripstar.operators.fact import CORRECTABLE_COLUMNS, classify_fixes, corrected_trips, fact_rows, winning_fixes, with_fixes
-from tripstar.operators.keys import max_id
 from tripstar.plans.silver import silver_month
-from tripstar.schemas import FACT_COLUMNS, FACT_STORED_SCHEMA, GOLD_TABLES
+from tripstar.schemas import DIMENSION_SCHEMAS, FACT_COLUMNS, FACT_STORED_SCHEMA, GOLD_TABLES
 from tripstar.sources.tables import (
     append_dimension,
-    overwrite_small_table,
+    claim_trip_ids,
+    highest_trip_id,
     replace_fact_month,
     scan_dimension,
     scan_fact,
@@ -28,7 +27,7 @@ from tripstar.sources.tables import (
 
 
 def read_star(spark: SparkSession, gold_path: str) -> dict[str, DataFrame]:
-    star = {name: scan_dimension(spark, gold_path, name) for name in DIMENSION_BUILDERS}
+    star = {name: scan_dimension(spark, gold_path, name) for name in DIMENSION_SCHEMAS}
     star["fact_trips"] = scan_fact(spark, gold_path)
     return star
 
@@ -36,32 +35,23 @@ def read_star(spark: SparkSession, gold_path: str) -> dict[str, DataFrame]:
 def load_dimensions(spark: SparkSession, silver: DataFrame, gold_path: str) -> dict[str, DataFrame]:
     """Merge the members of ``silver`` into the stored dimensions.
 
-    Only new members are written; stored ids never change. The location
-    table is rewritten when a stored zone's airport flag turns true.
-
-    The four keyed dimensions draw their members from one pass over silver:
-    the distinct (date, hour, rate, payment) combinations, a table of at
-    most 31 * 24 * 6 * 5 rows per month; the zones and their airport flags
-    come from a second pass. Both small tables are kept while the merges run.
+    Only dimensions with new members are written; stored ids never change. The
+    location table is rewritten when a stored zone's airport flag turns true.
+    One pass over silver finds all members, of which there are few.
     """
-    combos = silver.select("pickup_date", "pickup_hour", "rate_code", "payment_type").distinct()
-    combos = combos.persist(StorageLevel.MEMORY_AND_DISK)
-    zones = location_members(silver).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name in DIMENSION_BUILDERS:
-            stored = scan_dimension(spark, gold_path, name)
-            if name == "dim_location":
-                merged, additions, changed = merge_locations(stored, zones)
-                if changed:
-                    overwrite_small_table(merged, f"{gold_path}/{name}")
-                else:
-                    append_dimension(additions, gold_path, name)
-            else:
-                append_dimension(new_members(stored, combos, name), gold_path, name)
-    finally:
-        combos.unpersist()
-        zones.unpersist()
-    return {name: scan_dimension(spark, gold_path, name) for name in DIMENSION_BUILDERS}
+    dims = {name: scan_dimension(spark, gold_path, name) for name in DIMENSION_SCHEMAS}
+    stored, observed = stored_members(dims), observed_members(silver)
+    for name, members in observed.ids.items():
+        additions = new_members(spark, name, stored.ids[name], members)
+        if additions is not None:
+            append_dimension(additions, gold_path, name)
+    zones = {zone: flag or stored.zones.get(zone, False) for zone, flag in observed.zones.items()}
+    if turned := {z for z in zones if z in stored.zones and zones[z] != stored.zones[z]}:
+        zones = stored.zones | zones
+    if changed := sorted((z, f) for z, f in zones.items() if turned or z not in stored.zones):
+        rows = spark.createDataFrame(changed, DIMENSION_SCHEMAS["dim_location"]).coalesce(1)
+        rows.write.mode("overwrite" if turned else "append").parquet(f"{gold_path}/dim_location")
+    return {name: scan_dimension(spark, gold_path, name) for name in DIMENSION_SCHEMAS}
 
 
 def high_water_mark(spark: SparkSession, gold_path: str):
@@ -88,7 +78,9 @@ def gold_full_load(
     dims = load_dimensions(spark, silver, gold_path)
     if on_dimensions_written is not None:
         on_dimensions_written()
-    write_fact(fact_rows(spark, silver, dims, 0), gold_path, "overwrite")
+    fact = fact_rows(spark, silver, dims, 0)
+    write_fact(fact, gold_path, "overwrite")
+    claim_trip_ids(fact, gold_path, 0)
 
 
 def silver_after(silver_with_period: DataFrame, mark) -> DataFrame:
@@ -113,13 +105,14 @@ def incremental_gold(spark: SparkSession, silver_with_period: DataFrame, gold_pa
     mark never load, so a rerun adds nothing.
     """
     mark = high_water_mark(spark, gold_path)
-    offset = max_id(scan_fact(spark, gold_path), "trip_id")
+    offset = highest_trip_id(spark, gold_path)
     fresh = silver_after(silver_with_period, mark).drop("year", "month")
     if fresh.isEmpty():
         return 0
     dims = load_dimensions(spark, fresh, gold_path)
     written = Observation()
     fact = fact_rows(spark, fresh, dims, offset)
+    claim_trip_ids(fact, gold_path, offset)
     write_fact(fact, gold_path, "append", written)
     return written.get["rows"]
 
@@ -145,8 +138,10 @@ def silver_month_to_gold(spark: SparkSession, silver_path: str, gold_path: str,
     period = scan_silver(spark, silver_path, with_period=True).where((F.col("year") == y) & (F.col("month") == m))
     period = period.drop("year", "month")
     dims = load_dimensions(spark, period, gold_path)
-    offset = max_id(scan_fact(spark, gold_path), "trip_id")
-    replace_fact_month(fact_rows(spark, period, dims, offset, month=(year, month)), gold_path, year, month)
+    offset = highest_trip_id(spark, gold_path)
+    fact = fact_rows(spark, period, dims, offset, month=(year, month))
+    claim_trip_ids(fact, gold_path, offset)
+    replace_fact_month(fact, gold_path, year, month)
 
 
 def upsert_fact(spark: SparkSession, fixes: DataFrame, gold_path: str) -> int:

@@ -3,9 +3,11 @@ filed with another month's file loaded after all."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripstar.operators.clean import (
     RULES,
@@ -18,11 +20,18 @@ from tripstar.operators.clean import (
 )
 from tripstar.operators.fact import fact_rows
 from tripstar.operators.joins import release_lookups
-from tripstar.operators.keys import max_id
 from tripstar.plans.gold import load_dimensions
 from tripstar.schemas import BRONZE_SCHEMA, RAW_COLUMNS, SILVER_COLUMNS, SILVER_STORED_SCHEMA
 from tripstar.sources.bronze import month_folder, scan_bronze_month
-from tripstar.sources.tables import scan_fact, scan_or_empty, write_fact
+from tripstar.sources.tables import (
+    claim_trip_ids,
+    highest_trip_id,
+    is_finished,
+    mark_finished,
+    partition_values,
+    scan_or_empty,
+    write_fact,
+)
 
 QUARANTINE_SCHEMA = StructType([*BRONZE_SCHEMA.fields, StructField("reasons", StringType())])
 
@@ -65,10 +74,14 @@ def valid_strays(bronze: DataFrame, periods: list[tuple[int, int]]) -> DataFrame
     """Silver rows of trips filed with another month's file than their pickup's.
 
     Only pickups in ``periods`` count. A stray is judged in its pickup's month,
-    by the fare bounds of the trips filed there, which strays do not alter.
+    by the fare bounds of the trips filed there, which strays do not alter. Where
+    all those trips have the same fare, that fare is the bound.
     """
     typed = typed_trips(bronze)
     bounds = zone_fare_bounds(judge_trips(typed))
+    bound = F.when(F.col("stddev_fare") == 0, F.col("lowest_fare")).otherwise(F.col("upper_bound"))
+    # Without a deviation, only the bound itself counts.
+    bounds = bounds.withColumns({"upper_bound": bound, "stddev_fare": F.lit(None).cast("double")})
     pickup, filed = F.date_format("pickup_datetime", "yyyy-MM"), F.concat_ws("-", "year", "month")
     strays = typed.where((pickup != filed) & pickup.isin([f"{y:04d}-{m:02d}" for y, m in periods])).withColumns(
         {"year": F.date_format("pickup_datetime", "yyyy"), "month": F.date_format("pickup_datetime", "MM")}
@@ -80,20 +93,23 @@ def valid_strays(bronze: DataFrame, periods: list[tuple[int, int]]) -> DataFrame
 def recover_stray_trips(spark: SparkSession, bronze: DataFrame, periods: list[tuple[int, int]], gold_path: str) -> None:
     """Append the valid strays to the star, each once.
 
-    ``recovered_trips`` beside the fact lists them with the first trip id of
-    their load. It is written before the fact, so a run that stops between the
-    two is completed by the next one, and a rerun appends nothing.
+    ``recovered_trips`` beside the fact lists them by load, and is written before
+    the fact. A load is marked as finished once its trips are in the fact, so a
+    run that stops at any point is completed by the next one, whatever else was
+    loaded in between, and a rerun appends nothing.
     """
     path = f"{gold_path}/recovered_trips"
     silver_fields = [f for f in SILVER_STORED_SCHEMA.fields if f.name in SILVER_COLUMNS]
-    schema = StructType([*silver_fields, StructField("first_trip_id", LongType())])
-    last = max_id(scan_fact(spark, gold_path), "trip_id")
-    listed = scan_or_empty(spark, path, schema).select(*SILVER_COLUMNS)
-    fresh = valid_strays(bronze, periods).exceptAll(listed)
-    fresh.withColumn("first_trip_id", F.lit(last + 1).cast("long")).write.mode("append").parquet(path)
+    schema = StructType([*silver_fields, StructField("load", StringType())])
+    fresh = valid_strays(bronze, periods).exceptAll(scan_or_empty(spark, path, schema).select(*SILVER_COLUMNS))
+    fresh.withColumn("load", F.lit(uuid.uuid4().hex)).write.mode("append").partitionBy("load").parquet(path)
     release_lookups()
 
-    waiting = spark.read.schema(schema).parquet(path).where(F.col("first_trip_id") > last).select(*SILVER_COLUMNS)
-    if not waiting.isEmpty():
-        dims = load_dimensions(spark, waiting, gold_path)
-        write_fact(fact_rows(spark, waiting, dims, last), gold_path, "append")
+    for (load,) in partition_values(spark, path, ["load"]):
+        if not is_finished(spark, gold_path, load):
+            waiting = scan_or_empty(spark, path, schema).where(F.col("load") == load).select(*SILVER_COLUMNS)
+            dims, last = load_dimensions(spark, waiting, gold_path), highest_trip_id(spark, gold_path)
+            fact = fact_rows(spark, waiting, dims, last)
+            claim_trip_ids(fact, gold_path, last, load)
+            write_fact(fact, gold_path, "append")
+        mark_finished(spark, gold_path, load)

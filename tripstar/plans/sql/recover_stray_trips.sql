@@ -1,5 +1,5 @@
 WITH strays AS (
-  SELECT s.*, b.stddev_fare, b.upper_bound
+  SELECT s.*, b.stddev_fare, b.upper_bound, b.lowest_fare
   FROM staged s JOIN bounds b
     ON strftime(s.pickup_datetime, '%Y-%m') = b.year || '-' || b.month AND s.pickup_location_id = b.pickup_location_id
   WHERE strftime(s.pickup_datetime, '%Y-%m') <> s.year || '-' || s.month
@@ -16,12 +16,12 @@ valid AS (
     AND fare_amount >= 0 AND tip_amount >= 0 AND total_amount >= 0
     AND (passenger_count BETWEEN 1 AND 6 OR (passenger_count = 0 AND payment_type = 3))
     AND payment_type IN (1, 2, 3, 5, 6) AND rate_code IN (1, 2, 3, 4, 5, 6)
-    AND trip_duration_minutes BETWEEN 1 AND 240 AND (stddev_fare = 0 OR fare_amount <= upper_bound)
+    AND trip_duration_minutes BETWEEN 1 AND 240 AND fare_amount <= CASE WHEN stddev_fare = 0 THEN lowest_fare ELSE upper_bound END
 ),
 loaded AS (
   SELECT * EXCLUDE (ord, period_year, period_month), ord, 0 AS run FROM silver_ordered
   UNION ALL BY NAME
-  SELECT * EXCLUDE (year, month, vendor_id, ok_time_order, ok_null_keys, ok_period, stddev_fare, upper_bound, raw_row),
+  SELECT * EXCLUDE (year, month, vendor_id, ok_time_order, ok_null_keys, ok_period, stddev_fare, upper_bound, lowest_fare, raw_row),
     row_number() OVER (ORDER BY pickup_datetime, dropoff_datetime, passenger_count, trip_distance, rate_code COLLATE "C",
       pickup_location_id, dropoff_location_id, payment_type COLLATE "C", fare_amount, extra, mta_tax, tip_amount, tolls_amount) AS ord,
     1 AS run

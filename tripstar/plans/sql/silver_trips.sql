@@ -44,7 +44,8 @@ bounds AS (
     count(fare_amount) AS fares,
     avg(fare_amount) AS mean_fare,
     stddev_samp(fare_amount) AS stddev_fare,
-    avg(fare_amount) + 3 * stddev_samp(fare_amount) AS upper_bound
+    avg(fare_amount) + 3 * stddev_samp(fare_amount) AS upper_bound,
+    min(fare_amount) AS lowest_fare
   FROM staged
   WHERE ok_time_order AND ok_null_keys AND ok_period
   GROUP BY year, month, pickup_location_id

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstar.operators.joins import release_lookups
-from tripstar.operators.keys import release_numbering
+from tripstar.operators.keys import max_id, release_numbering
 from tripstar.sources.bronze import month_folder
 from tripstar.schemas import (
     DIMENSION_SCHEMAS,
@@ -117,10 +117,51 @@ def append_dimension(df: DataFrame, gold_path: str, name: str) -> None:
     df.write.mode("append").parquet(f"{gold_path}/{name}")
 
 
-def overwrite_small_table(df: DataFrame, path: str) -> None:
-    """Rewrite a small table; the input is checkpointed first so it never
-    reads the files it replaces."""
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+def _marks(spark: SparkSession, gold_path: str, pattern: str) -> list[str]:
+    """Names of the marks in the fact's folder that match."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{gold_path}/fact_trips/{pattern}")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [status.getPath().getName() for status in found]
+
+
+def _mark(spark: SparkSession, gold_path: str, name: str) -> None:
+    """Leave an empty file in the fact's folder, which Spark's readers skip and
+    a full load replaces together with the fact."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{gold_path}/fact_trips/{name}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True).close()
+
+
+def claim_trip_ids(fact: DataFrame, gold_path: str, offset: int, load: str = "") -> None:
+    """Record that a load gives the trip ids above ``offset`` to its rows.
+
+    Appending loads claim their ids before they write, so no other load can give
+    them again; one that stops in between leaves a gap."""
+    _mark(fact.sparkSession, gold_path, f"_trip_ids-{offset + 1}-{offset + fact._numbering.rows}-{load}")
+
+
+def claimed_trip_ids(spark: SparkSession, gold_path: str, load: str = "*") -> list[tuple[int, int]]:
+    """The first and last trip id of each load."""
+    return [tuple(map(int, name.split("-")[1:3])) for name in _marks(spark, gold_path, f"_trip_ids-*-*-{load}")]
+
+
+def highest_trip_id(spark: SparkSession, gold_path: str) -> int:
+    """The highest trip id given so far, from the names of the loads' marks. Only
+    a fact without any mark is searched."""
+    claimed = claimed_trip_ids(spark, gold_path)
+    return max(last for _, last in claimed) if claimed else max_id(scan_fact(spark, gold_path), "trip_id")
+
+
+def mark_finished(spark: SparkSession, gold_path: str, load: str) -> None:
+    _mark(spark, gold_path, f"_finished-{load}")
+
+
+def is_finished(spark: SparkSession, gold_path: str, load: str) -> bool:
+    """Whether a load's trips are in the fact: it is marked as finished, or
+    stopped just before that."""
+    if _marks(spark, gold_path, f"_finished-{load}"):
+        return True
+    fact = scan_fact(spark, gold_path)
+    return any(not fact.where(F.col("trip_id").between(*ids)).isEmpty() for ids in claimed_trip_ids(spark, gold_path, load))
 
 
 def write_fact(fact: DataFrame, gold_path: str, mode: str, written: Observation | None = None) -> None:
