@@ -7,9 +7,9 @@ differ, and correcting for those that agree by chance, estimates how alike the s
 are. What may be alike enough is then confirmed on the full sets.
 
 Two rounds keep the number of pairs small where very many texts are alike. First
-each set is compared with one other only: of the smallest members of its buckets,
-the one that it meets most often. That joins most groups, and the second round
-compares what is still in different groups.
+each set is compared with a few others only: of the smallest members of its
+buckets, those that it meets most often. That joins most groups, and the second
+round compares what is still in different groups.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from tripstar.llm.storage import stored
 #: Two sets with a similarity of 0.8 share no band once in 8 million times.
 BANDS, ROWS, BITS = 40, 5, 2
 MINIMA = BANDS * ROWS
+#: Others that each set is compared with in the first round.
+FIRST_PARTNERS = 8
 #: Standard errors that an estimate may lie below the wanted similarity.
 MARGIN = 5
 _PLANE = -(-MINIMA // 64)  # 64-bit numbers for one bit of each minimum
@@ -148,7 +150,8 @@ def near_duplicates(
     of = lambda side: marks.select(F.col("set").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("signature").alias(f"signature_{side}"))
     near = (F.least("n_a", "n_b") >= F.lit(similarity) * F.greatest("n_a", "n_b") - 1e-9) & (estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= least_estimate(similarity))
     met = members.where("first < set").groupBy(F.col("set").alias("b"), "first").count()
-    stars = met.groupBy("b").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("a"))
+    often = F.slice(F.sort_array(F.collect_list(F.struct("count", -F.col("first"))), asc=False), 1, FIRST_PARTNERS)  # of one for each band at most
+    stars = met.groupBy("b").agg(often.alias("often")).select("b", F.explode("often").alias("a")).select((-F.col("a.col2")).alias("a"), "b")
     stars = stars.join(of("a"), "a").join(of("b"), "b").where(near).select("a", "b")
     links = _confirmed(stars, rows, sets, similarity, shingle_words, f"{folder}/stars")
 
