@@ -14,8 +14,8 @@ from tripstar.jobs.lakehouse import fresh_layout, silver_of
 from tripstar.plans import gold as g
 from tripstar.schemas import FACT_COLUMNS, TRIP_RECORD_SCHEMA
 from tripstar.sources.bronze import MalformedFileName, scan_bronze
-from tripstar.sources.deliveries import land_months
-from tripstar.sources.tables import scan_fact, scan_silver
+from tripstar.sources.deliveries import land_months, land_plain_files
+from tripstar.sources.tables import scan_fact, scan_silver, table_exists
 from tripstar.streaming.aggregates import hourly_trip_counts, instant_wall_clock, wall_clock_instant
 from tripstar.streaming.ingest import ingest_on_arrival
 
@@ -113,3 +113,25 @@ def test_malformed_name_error_is_the_landing_error():
     with pytest.raises(MalformedFileName):
         delivery_of("/landing/yellow_tripdata_2024-13.parquet")
     assert delivery_of(f"/landing/file={NAME}/part-0.parquet")[:3] == (NAME, "2024", "09")
+
+
+def test_plain_files_of_different_types_become_one_table(spark, tmp_path):
+    # Files made up for the test.
+    landing, layout = str(tmp_path / "landing"), fresh_layout(spark, "test-plain")
+    noon = "timestamp_ntz'2024-09-03 12:00' AS TPEP_pickup_datetime"
+    files = {
+        "2024/09/y_2024-09.parquet": f"SELECT 1.5D AS passenger_count, {noon}, 7 AS zoneCode",
+        "2024/10/y_2024-10.parquet": "SELECT 2L AS Passenger_Count, 'a' AS ZoneCode, 9L AS vendorRef UNION ALL SELECT NULL, NULL, NULL",
+    }
+    for name, sql in files.items():
+        spark.sql(sql).write.parquet(f"{landing}/{name}")
+    land_plain_files(spark, landing, layout.bronze)
+    got = spark.read.option("mergeSchema", "true").parquet(layout.bronze)
+    assert dict(got.dtypes)["vendorRef"] == "bigint" and dict(got.dtypes)["zoneCode"] == "string"
+    rows = {(r["passenger_count"], r["zoneCode"], r["vendorRef"], r["month"]) for r in got.collect()}
+    assert {(*r[:3], int(r[3])) for r in rows} == {(1.5, "7", None, 9), (2.0, "a", 9, 10), (None, None, None, 10)}
+
+    spark.sql("SELECT 1L AS passenger_count").write.parquet(f"{landing}/2024/11/y_2024-13.parquet")
+    with pytest.raises(MalformedFileName):
+        land_plain_files(spark, landing, f"{layout.root}/other")
+    assert not table_exists(spark, f"{layout.root}/other")

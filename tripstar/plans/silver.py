@@ -13,9 +13,10 @@ from tripstar.sources.tables import replace_silver_month, write_silver
 
 def silver_month(spark: SparkSession, bronze_path: str, silver_path: str, year: str, month: str) -> None:
     """Clean one bronze period and replace that period's silver partition,
-    also when no row is left. Columns new to the feed pass through as text."""
+    also when no row is left. Columns new to the feed pass through as they
+    are."""
     new = new_columns(spark, month_folder(bronze_path, year, month))
-    rows = silver_rows(scan_bronze_month(spark, bronze_path, year, month, new), tuple(map(snake_case, new)))
+    rows = silver_rows(scan_bronze_month(spark, bronze_path, year, month, new), tuple(snake_case(field.name) for field in new))
     replace_silver_month(rows, silver_path, year, month)
 
 
@@ -26,7 +27,7 @@ def silver_all_months(spark: SparkSession, bronze_path: str, silver_path: str) -
     as its own batch; the processing order cannot change the result.
     """
     new = new_columns(spark, bronze_path)
-    write_silver(silver_rows(scan_bronze(spark, bronze_path, new), tuple(map(snake_case, new))), silver_path)
+    write_silver(silver_rows(scan_bronze(spark, bronze_path, new), tuple(snake_case(field.name) for field in new)), silver_path)
 
 
 def text_silver_rows(text: DataFrame) -> DataFrame:

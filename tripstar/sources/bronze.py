@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tripstar.functions.periods import is_monthly_file, period_month_text, period_year_text
 from tripstar.schemas import BRONZE_SCHEMA, RAW_COLUMNS
@@ -34,17 +35,18 @@ def check_file_names(raw: DataFrame, name_col: str = "source_file") -> None:
         raise MalformedFileName(f"not a monthly trip file name: {bad[0][0]!r}")
 
 
-def land_monthly_files(raw: DataFrame, bronze_path: str) -> None:
+def land_monthly_files(raw: DataFrame, bronze_path: str, new_types: Mapping[str, DataType] = MappingProxyType({})) -> None:
     """Write raw rows to bronze, partitioned by the period of their file.
 
     Landing replaces exactly the periods present in the input (dynamic
     partition overwrite) and leaves the others. A malformed file name fails
     the run before anything is written. Rows are written where they are
     read, without a shuffle: each task writes the periods it holds. Columns
-    that the feed did not have before are kept, as text.
+    that the feed did not have before are kept, as text unless ``new_types`` names
+    their type.
     """
     check_file_names(raw)
-    new = [F.col(f"`{c}`").cast("string").alias(c) for c in raw.columns if c not in BRONZE_SCHEMA.names]
+    new = [F.col(f"`{c}`").cast(new_types.get(c, StringType())).alias(c) for c in raw.columns if c not in BRONZE_SCHEMA.names]
     (
         with_file_period(raw)
         .select(*RAW_COLUMNS, *new, "year", "month")
@@ -55,16 +57,16 @@ def land_monthly_files(raw: DataFrame, bronze_path: str) -> None:
     )
 
 
-def new_columns(spark: SparkSession, bronze_folder: str) -> list[str]:
+def new_columns(spark: SparkSession, bronze_folder: str) -> list[StructField]:
     """Columns below a bronze folder that the published feed does not have,
     from the files' footers."""
     stored = spark.read.option("mergeSchema", "true").parquet(bronze_folder)
-    return [c for c in stored.columns if c not in BRONZE_SCHEMA.names]
+    return [field for field in stored.schema if field.name not in BRONZE_SCHEMA.names]
 
 
-def scan_bronze(spark: SparkSession, bronze_path: str, new: Sequence[str] = ()) -> DataFrame:
-    """Bronze rows in the published columns, then those named in ``new``."""
-    schema = StructType([*BRONZE_SCHEMA.fields, *(StructField(c, StringType()) for c in new)])
+def scan_bronze(spark: SparkSession, bronze_path: str, new: Sequence[StructField] = ()) -> DataFrame:
+    """Bronze rows in the published columns, then those in ``new``."""
+    schema = StructType([*BRONZE_SCHEMA.fields, *new])
     return spark.read.schema(schema).parquet(bronze_path)
 
 
@@ -72,7 +74,7 @@ def month_folder(path: str, year: str, month: str) -> str:
     return f"{path}/year={year}/month={month}"
 
 
-def scan_bronze_month(spark: SparkSession, bronze_path: str, year: str, month: str, new: Sequence[str] = ()) -> DataFrame:
+def scan_bronze_month(spark: SparkSession, bronze_path: str, year: str, month: str, new: Sequence[StructField] = ()) -> DataFrame:
     """One period of bronze; the predicate on the partition columns prunes
     every other period's folder at planning time."""
     return scan_bronze(spark, bronze_path, new).where((F.col("year") == year) & (F.col("month") == month))
