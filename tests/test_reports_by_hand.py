@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripstar.functions.names import silver_name
 from tripstar.plans import gold as g
 from tripstar.plans.analytics import zone_revenue_rank_by_month
-from tripstar.plans.reports import fare_bound_sensitivity, fare_outliers
+from tripstar.plans.reports import fare_bound_sensitivity, fare_outliers, reports_as_of
 from tripstar.jobs.lakehouse import fresh_layout, raw_fixes, silver_of
 from tripstar.sources.bronze import land_monthly_files, scan_bronze
 from tripstar.sources.catalog import register_tables
@@ -75,3 +75,15 @@ def test_fixes_leave_the_files_of_other_dates_alone(spark, small_dir):
     rejected = spark.read.parquet(f"{layout.gold}/rejected_fixes")
     ids = {r[0] for r in old.select("trip_id").collect()}
     assert {r["fix_id"] for r in rejected.collect()} == {r["fix_id"] for r in fixes.collect() if r["trip_id"] not in ids}
+
+
+def test_a_report_knows_only_what_came_before_it(spark):
+    fact = spark.sql("SELECT id AS trip_id, date'2024-07-05' AS pickup_date, 10.0D AS total_amount FROM range(1, 4)")
+    at = lambda day: f"timestamp_ntz'{day}'"
+    arrivals = spark.sql(f"SELECT 1L AS arrival_id, 'landing/y_2024-07.parquet' AS file_key, {at('2024-08-01')} AS arrived_at, 1L AS size_bytes")
+    fixes = spark.sql(f"""SELECT * FROM VALUES (1L, 1L, {at('2024-09-01')}, 12D), (1L, 1L, {at('2024-09-01')}, 12D), (2L, 1L, {at('2024-10-15')}, NULL),
+        (3L, 2L, {at('2024-08-09')}, 7D), (4L, 2L, {at('2024-08-09')}, 8D), (5L, NULL, {at('2024-08-09')}, 99D), (6L, 77L, {at('2024-08-09')}, 99D)
+        AS fixes(fix_id, trip_id, fixed_at, total_amount)""")
+    got = reports_as_of(fact, fixes, arrivals, "2024-08-01", "2024-11-01").orderBy("report_date").collect()
+    # The file arrived with the first report, too late for it; trip 1 goes from 10 to 12 and back.
+    assert [(r["report_date"].month, r["trips"], r["corrected_trips"], r["revenue"]) for r in got] == [(9, 3, 1, 28.0), (10, 3, 2, 30.0), (11, 3, 1, 28.0)]

@@ -91,6 +91,12 @@ def trip_amount_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.trip_amount_history(raw_fixes(spark, data_dir), star_of(spark, data_dir)["fact_trips"])
 
 
+def reports_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly revenue reports from August 2024 to September 2025."""
+    fact = star_of(spark, data_dir)["fact_trips"]
+    return r.reports_as_of(fact, raw_fixes(spark, data_dir), raw_arrivals(spark, data_dir), "2024-08-01", "2025-09-01")
+
+
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw trips that cleaning rejects, with the reasons, stored by month."""
     path = f"{fresh_layout(spark, 'quarantine').root}/rejected_trips"

@@ -322,6 +322,39 @@ def trip_amount_history(fixes: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def reports_as_of(fact: DataFrame, fixes: DataFrame, arrivals: DataFrame, first: str, last: str) -> DataFrame:
+    """Monthly revenue as it was known at the start of each month from ``first``
+    to ``last``.
+
+    A report covers the months whose file had arrived before its date. A trip counts
+    with the total of its latest fix made before that date (ties to the larger
+    fix_id), or with its loaded total if it has none or that fix has no total. The
+    months' loaded revenue is summed once; each fix then adds its difference to the
+    reports in which it was the latest, so trips are not read again for each report.
+    """
+    dates = F.transform(F.expr(f"sequence(date'{first}', date'{last}', interval 1 month)"), lambda d: d.cast("timestamp_ntz"))
+    versions = (
+        distinct_fixes(fixes).where(F.col("trip_id").isNotNull())
+        .groupBy("trip_id", "fixed_at").agg(F.max_by(F.struct("total_amount"), "fix_id").alias("fix"))
+    )
+    until = F.lead("fixed_at").over(Window.partitionBy("trip_id").orderBy("fixed_at"))
+    held = F.filter(dates, lambda d: (d > F.col("fixed_at")) & F.coalesce(d <= F.col("until"), F.lit(True)))
+    known = versions.withColumn("until", until).where("fix.total_amount is not null").select("trip_id", F.explode(held).alias("at"), "fix.total_amount")
+
+    month = [F.year("pickup_date").alias("year"), F.month("pickup_date").alias("month")]
+    loaded = fact.select("trip_id", *month, F.col("total_amount").alias("loaded"))
+    changes = known.join(loaded, "trip_id").groupBy("at", "year", "month").agg(
+        F.count("*").alias("corrected_trips"), F.sum(F.col("total_amount") - F.coalesce("loaded", F.lit(0.0))).alias("change"),
+    )
+    arrived = latest_file_per_period(arrivals).select("year", "month", "first_arrived_at")
+    months = loaded.groupBy("year", "month").agg(F.count("*").alias("trips"), F.sum("loaded").alias("revenue")).join(arrived, ["year", "month"])
+    covered = months.withColumn("at", F.explode(F.filter(dates, lambda d: d > F.col("first_arrived_at"))))
+    return covered.join(changes, ["at", "year", "month"], "left").select(
+        F.col("at").cast("date").alias("report_date"), "year", "month", "trips", F.coalesce("corrected_trips", F.lit(0)).cast("long").alias("corrected_trips"),
+        (F.coalesce("revenue", F.lit(0.0)) + F.coalesce("change", F.lit(0.0))).alias("revenue"),
+    )
+
+
 # Multiples of the zone's standard deviation compared by the sensitivity report.
 SENSITIVITY_SIGMAS = (2.0, 3.0, 4.0)
 
