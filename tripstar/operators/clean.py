@@ -15,7 +15,7 @@ from tripstar.functions import codes
 from tripstar.functions.names import match_ignoring_case, silver_names
 from tripstar.functions.parsing import parse_decimal, parse_timestamp
 from tripstar.functions.timeparts import in_period, trip_duration_minutes
-from tripstar.operators.joins import checked_broadcast
+from tripstar.operators.joins import bounded_broadcast, checked_broadcast
 from tripstar.schemas import (
     INTEGER_CODE_COLUMNS,
     KEY_COLUMNS,
@@ -291,15 +291,17 @@ def zone_fare_bounds(judged: DataFrame, sigmas: float = FARE_BOUND_SIGMAS) -> Da
     )
 
 
-def attach_fare_bounds(judged: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+def attach_fare_bounds(judged: DataFrame, bounds: DataFrame | None = None, one_month: bool = False) -> DataFrame:
     """Join each row to its zone's bound and add the fare-bound flag.
 
     A zone whose deviation is 0 keeps its rows (all its fares equal the
-    mean); a zone with a single fare has no bound and drops it.
+    mean); a zone with a single fare has no bound and drops it. The bounds of
+    ``one_month`` are one row for each zone, which needs no count.
     """
     if bounds is None:
         bounds = zone_fare_bounds(judged)
-    lookup = checked_broadcast(bounds.select("year", "month", "pickup_location_id", "stddev_fare", "upper_bound"))
+    lookup = bounds.select("year", "month", "pickup_location_id", "stddev_fare", "upper_bound")
+    lookup = bounded_broadcast(lookup) if one_month else checked_broadcast(lookup)
     joined = judged.join(lookup, ["year", "month", "pickup_location_id"], "left")
     return joined.withColumn("ok_fare_bound", fare_within_bound())
 
@@ -325,15 +327,16 @@ def derive_and_decode(kept: DataFrame) -> DataFrame:
     return filter_unmapped(decoded, "rate_code")
 
 
-def silver_rows(bronze: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """The whole bronze-to-silver chain for bronze rows of any periods.
+def silver_rows(bronze: DataFrame, extra_columns: tuple[str, ...] = (), one_month: bool = False) -> DataFrame:
+    """The whole bronze-to-silver chain for bronze rows of any periods, or of
+    ``one_month``.
 
     Each row is judged in the period of the file it came in; zone fare
     statistics are computed per period, so months never mix. Output: the
     silver columns (plus ``extra_columns``) and the year and month strings
     of the period.
     """
-    judged = attach_fare_bounds(judge_trips(typed_trips(bronze)))
+    judged = attach_fare_bounds(judge_trips(typed_trips(bronze)), one_month=one_month)
     kept = derive_and_decode(judged.where(all_rules_pass()))
     cols = TYPED_NAMES + list(extra_columns) + [c for c in SILVER_COLUMNS if c not in TYPED_NAMES]
     return kept.select(*cols, "year", "month")

@@ -16,7 +16,7 @@ def silver_month(spark: SparkSession, bronze_path: str, silver_path: str, year:
     also when no row is left. Columns new to the feed pass through as they
     are."""
     new = new_columns(spark, month_folder(bronze_path, year, month))
-    rows = silver_rows(scan_bronze_month(spark, bronze_path, year, month, new), tuple(snake_case(field.name) for field in new))
+    rows = silver_rows(scan_bronze_month(spark, bronze_path, year, month, new), tuple(snake_case(field.name) for field in new), one_month=True)
     replace_silver_month(rows, silver_path, year, month)
 
 
