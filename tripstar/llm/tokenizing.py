@@ -30,6 +30,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TextEncoder(dict):
     """Encodes texts to little-endian unsigned 32-bit ids.
 
+    Names of special tokens in a text, such as <|endoftext|>, are encoded as the
+    plain text they are there.
+
     For tokenizers that split at white space before they merge, as byte-level
     and word-level BPE do: no token reaches over the start of a space run, so
     a text's ids are the ids of its words in turn, and a word that comes again
