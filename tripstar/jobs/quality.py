@@ -12,7 +12,7 @@ from tripstar.sources.raw import table_path
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_bronze(spark, shared_layers(spark, data_dir).bronze)
+    return scan_bronze(spark, shared_layers(spark, data_dir, "bronze").bronze)
 
 
 def normalized_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
