@@ -5,6 +5,8 @@ import datetime
 from tripstar.jobs.lakehouse import fresh_layout, shared_layers
 from tripstar.schemas import TRIP_RECORD_SCHEMA
 from tripstar.sources.tables import table_exists, write_silver
+from tripstar.streaming import aggregates as agg
+from tripstar.streaming.sinks import run_until_caught_up
 
 
 def raw_trips(spark, days):
@@ -35,3 +37,14 @@ def test_silver_writes_leave_the_session_as_it_was(spark):
     before = spark.conf.get(limit)
     write_silver(spark.range(1).selectExpr("id", "'2024' AS year", "'09' AS month"), fresh_layout(spark, "test-limit").silver)
     assert spark.conf.get(limit) == before
+
+
+def test_old_trips_count_wherever_their_file_comes_in_a_run(spark):
+    """A month split into many files is one batch, so no file is late."""
+    root = fresh_layout(spark, "test-files").root
+    for k, day in enumerate(["2025-03-01", "2025-03-02", "2024-09-01", "2024-09-02"]):
+        raw_trips(spark, [day]).coalesce(1).write.parquet(f"{root}/landing/{k}")
+    counts = agg.hourly_trip_counts(agg.read_trip_stream(spark, f"{root}/landing/*"), "2024-06-01 00:00:00", "2025-08-01 00:00:00")
+    run_until_caught_up(counts, f"{root}/sink", f"{root}/checkpoint")
+    stored = spark.read.parquet(f"{root}/sink")
+    assert stored.count() == 4 and stored.select("batch_id").distinct().count() == 1

@@ -13,13 +13,16 @@ from tripstar.schemas import TRIP_RECORD_SCHEMA
 LATENESS = "40 days"
 
 
-def read_trip_stream(spark: SparkSession, landing_glob: str, files_per_batch: int = 1) -> DataFrame:
-    """Trip files as they land, with the published schema fixed up front."""
-    return (
-        spark.readStream.schema(TRIP_RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_glob)
-    )
+def read_trip_stream(spark: SparkSession, landing_glob: str, files_per_batch: int | None = None) -> DataFrame:
+    """Trip files as they land, with the published schema fixed up front.
+
+    A batch takes all files that wait, unless ``files_per_batch`` limits it. So the
+    number of batches follows the runs, not the files that a large month is split
+    into, and no file of a run is late against another."""
+    reader = spark.readStream.schema(TRIP_RECORD_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_glob)
 
 
 def wall_clock_instant(ts: Column) -> Column:
