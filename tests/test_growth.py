@@ -3,7 +3,8 @@
 import datetime
 
 from tripstar.jobs.lakehouse import fresh_layout, shared_layers
-from tripstar.schemas import TRIP_RECORD_SCHEMA
+from tripstar.plans.scenarios import compare_stars
+from tripstar.schemas import DIMENSION_SCHEMAS, FACT_STORED_SCHEMA, TRIP_RECORD_SCHEMA
 from tripstar.sources.tables import table_exists, write_silver
 from tripstar.streaming import aggregates as agg
 from tripstar.streaming.sinks import run_until_caught_up
@@ -48,3 +49,14 @@ def test_old_trips_count_wherever_their_file_comes_in_a_run(spark):
     run_until_caught_up(counts, f"{root}/sink", f"{root}/checkpoint")
     stored = spark.read.parquet(f"{root}/sink")
     assert stored.count() == 4 and stored.select("batch_id").distinct().count() == 1
+
+
+def test_stars_differ_when_a_trip_is_stored_twice(spark):
+    root = fresh_layout(spark, "test-stars").root
+    trip = tuple(dict.fromkeys(FACT_STORED_SCHEMA.names, None).values())
+    for name, copies in (("one", 1), ("two", 2), ("again", 1)):
+        for dim, schema in DIMENSION_SCHEMAS.items():
+            spark.createDataFrame([], schema).write.parquet(f"{root}/{name}/{dim}")
+        spark.createDataFrame([trip] * copies, FACT_STORED_SCHEMA).write.parquet(f"{root}/{name}/fact_trips")
+    same = lambda a, b: {r["table_name"]: r["ids_match"] for r in compare_stars(spark, f"{root}/{a}", f"{root}/{b}").collect()}["fact_trips"]
+    assert same("one", "again") and not same("one", "two") and not same("two", "one")
