@@ -2,9 +2,12 @@
 
 import datetime
 
+from pyspark.sql.readwriter import DataFrameWriter
+
 from tripstar.jobs.lakehouse import fresh_layout, shared_layers
 from tripstar.plans.scenarios import compare_stars
 from tripstar.schemas import DIMENSION_SCHEMAS, FACT_STORED_SCHEMA, TRIP_RECORD_SCHEMA
+from tripstar.sources.bronze import land_monthly_files
 from tripstar.sources.tables import table_exists, write_silver
 from tripstar.streaming import aggregates as agg
 from tripstar.streaming.sinks import run_until_caught_up
@@ -60,3 +63,11 @@ def test_stars_differ_when_a_trip_is_stored_twice(spark):
         spark.createDataFrame([trip] * copies, FACT_STORED_SCHEMA).write.parquet(f"{root}/{name}/fact_trips")
     same = lambda a, b: {r["table_name"]: r["ids_match"] for r in compare_stars(spark, f"{root}/{a}", f"{root}/{b}").collect()}["fact_trips"]
     assert same("one", "again") and not same("one", "two") and not same("two", "one")
+
+
+def test_landing_keeps_no_rows_to_sort_them(spark, monkeypatch):
+    settings = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: settings.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    land_monthly_files(raw_trips(spark, ["2024-09-03", "2024-10-04"]), "unused")
+    assert settings == ["50"] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
