@@ -58,6 +58,14 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_beside_marks_and_line_breaks_are_encoded_as_in_the_whole_text(name):
+    whole, ours = whole_encoder(name), text_encoder(tokenizer_path(name))
+    # Made up for this test. The small form of İ ends in a combining mark.
+    for text in ["İ.", "İ$$$ aİb&&", "\nword$$$", "\n\nword_", "a\n", "don't### 's", "\n'tis%", "<a>\nb</a>"]:
+        assert np.frombuffer(ours.encode(text), "<u4").tolist() == list(whole(text)), text
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_same_ids(name):
     whole, ours = whole_encoder(name), text_encoder(tokenizer_path(name))

@@ -12,7 +12,9 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 #: A word with the white space before it, or white space at the end.
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _LATIN_WORD = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
-_LETTERS_THEN_MARKS = re.compile(r"(\s*[^\W\d_]+)([.,;:!?]+)")
+#: Letters and the ASCII marks after them, but for apostrophes, which may belong
+#: to the letters that follow, and but for İ, whose small form ends in a mark.
+_LETTERS_THEN_MARKS = re.compile(r"(\s*[^\W\d_]+)(?<!İ)([!-&(-/:-@\[-`{-~]+)")
 
 #: Words whose ids a worker remembers; about 200 bytes each.
 REMEMBERED_WORDS = 800_000
@@ -37,7 +39,8 @@ class TextEncoder(dict):
     and word-level BPE do: no token reaches over the start of a space run, so
     a text's ids are the ids of its words in turn, and a word that comes again
     need not be encoded again. Letters and the punctuation after them are
-    split in the same way.
+    split in the same way, and so is a line break before letters if the
+    tokenizer parts them.
     """
 
     def __init__(self, path: str):
@@ -49,18 +52,24 @@ class TextEncoder(dict):
         self.vocabulary = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self._model = self._tokenizer.model
         self._letters = {c: self._as_model_text(chr(c)) for c in range(0x41, 0x100) if _LATIN_WORD.fullmatch(chr(c))}
+        self._parts_lines = self._pieces("\na") == self._pieces("\n") + self._pieces("a")
         self._lead = {"": "", " ": self._as_model_text(" a").removesuffix(self._as_model_text("a"))}
 
-    def _as_model_text(self, text: str) -> str:
+    def _pieces(self, text: str) -> list[str]:
         """The text as the tokenizer hands it to its merging model."""
         if normalizer := self._tokenizer.normalizer:
             text = normalizer.normalize_str(text)
-        return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _as_model_text(self, text: str) -> str:
+        return "".join(self._pieces(text))
 
     def __missing__(self, word: str) -> bytes:
-        if parts := _LETTERS_THEN_MARKS.fullmatch(word):
-            return self[parts[1]] + self[parts[2]]
-        if parts := _LATIN_WORD.fullmatch(word):
+        if self._parts_lines and word[0] == "\n" and word[1:2].isalpha():
+            ids = self["\n"] + self[word[1:]]
+        elif parts := _LETTERS_THEN_MARKS.fullmatch(word):
+            ids = self[parts[1]] + self[parts[2]]
+        elif parts := _LATIN_WORD.fullmatch(word):
             # Plain words skip the tokenizer's costly book-keeping of offsets.
             merged = self._model.tokenize(self._lead[parts[1]] + parts[2].translate(self._letters))
             ids = array("I", [token.id for token in merged]).tobytes()
