@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql.readwriter import DataFrameWriter
 
 from tripstar.jobs.lakehouse import fresh_layout, shared_layers
+from tripstar.plans.reports import duplicate_trip_report
 from tripstar.plans.scenarios import compare_stars
 from tripstar.schemas import DIMENSION_SCHEMAS, FACT_STORED_SCHEMA, TRIP_RECORD_SCHEMA
 from tripstar.sources.bronze import land_monthly_files
@@ -71,3 +72,11 @@ def test_landing_keeps_no_rows_to_sort_them(spark, monkeypatch):
     before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
     land_monthly_files(raw_trips(spark, ["2024-09-03", "2024-10-04"]), "unused")
     assert settings == ["50"] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_copies_are_counted_in_several_parts_for_each_split(spark):
+    """No task holds all the different rows of a split."""
+    trips = raw_trips(spark, ["2024-09-03", "2024-09-03", "2024-09-03", "2024-09-04", "2024-10-04"]).repartition(3)
+    report = duplicate_trip_report(trips)
+    assert sorted(map(tuple, report.collect())) == [("2024", "09", 4, 1, 2), ("2024", "10", 1, 0, 0)]
+    assert "24), REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()

@@ -22,6 +22,9 @@ from tripstar.operators.fact import CORRECTABLE_COLUMNS, classify_fixes, distinc
 from tripstar.schemas import RAW_COLUMNS, RAW_MEASURE_COLUMNS, TRIP_RECORD_SCHEMA, TYPED_NAMES
 from tripstar.sources.bronze import with_file_period
 
+# How many tasks share the rows of one file split where a task holds all its rows.
+PARTS_PER_SPLIT = 8
+
 
 def _unpivot(df: DataFrame, ids: list[str], columns: dict[str, str], name_col: str, value_col: str) -> DataFrame:
     """Turn one column per item into one row per item (a SQL stack)."""
@@ -136,11 +139,12 @@ def duplicate_trip_report(raw: DataFrame) -> DataFrame:
     """Rows delivered more than once, per period of their file.
 
     Rows are grouped on every column (grouping treats NULL as equal to NULL
-    and NaN as equal to NaN); each group is counted with partial
-    aggregation, so even one value repeated a huge number of times stays
-    spread over tasks until its few partial counts are merged.
+    and NaN as equal to NaN). Most rows differ, so a task holds nearly all that
+    it reads. They are first dealt into several parts for each file split, which
+    keeps what a task holds well below a split's size however many trips there are.
     """
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    parts = max(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), PARTS_PER_SPLIT * raw.rdd.getNumPartitions())
+    groups = raw.repartition(parts, *raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     with_period = with_file_period(groups)
     return with_period.groupBy("year", "month").agg(
         F.sum("copies").alias("rows"),
