@@ -1,12 +1,16 @@
 """Work that must not grow faster than the trips. All trips are made up."""
 
 import datetime
+import glob
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from tripstar.jobs.lakehouse import fresh_layout, shared_layers
 from tripstar.plans.reports import duplicate_trip_report
 from tripstar.plans.scenarios import compare_stars
+from tripstar.plans.silver import silver_all_months, silver_month
 from tripstar.schemas import DIMENSION_SCHEMAS, FACT_STORED_SCHEMA, TRIP_RECORD_SCHEMA
 from tripstar.sources.bronze import land_monthly_files
 from tripstar.sources.tables import table_exists, write_silver
@@ -37,6 +41,19 @@ def test_layers_are_built_only_when_asked_for(spark):
     assert shared_layers(spark, data_dir) == layout and table_exists(spark, layout.gold)
 
 
+def test_tasks_can_share_the_trips_of_one_month(spark):
+    layout, every = fresh_layout(spark, "test-share"), fresh_layout(spark, "test-share-all")
+    measures = ["trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "total_amount", "congestion_surcharge"]
+    trips = raw_trips(spark, ["2024-09-03"]).crossJoin(spark.range(200_000).coalesce(1)).withColumns({c: F.rand(k) for k, c in enumerate(measures)})
+    land_monthly_files(trips.coalesce(1), layout.bronze)
+    silver_month(spark, layout.bronze, layout.silver, "2024", "09")
+    silver_all_months(spark, layout.bronze, every.silver)
+    for path in (layout.bronze, layout.silver, every.silver):
+        files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{path}/year=2024/month=09/*.parquet")]
+        groups = [m.row_group(k).num_rows for m in files for k in range(m.num_row_groups)]
+        assert sum(groups) == 200_000 and max(groups) < 150_000
+
+
 def test_silver_writes_leave_the_session_as_it_was(spark):
     limit = "spark.sql.codegen.hugeMethodLimit"
     before = spark.conf.get(limit)
