@@ -68,3 +68,15 @@ def test_estimates_are_close(spark):
     for exact, guess in df.select("exact", minhash.estimated_similarity(F.col("a"), F.col("b"))).collect():
         assert abs(exact - guess) < 0.17
     assert guess == 1
+
+
+def test_sketches_rule_out_pairs_but_never_a_link(spark):
+    """Near copies of one text, most of them just not alike enough."""
+    rng = np.random.default_rng(6)
+    base, rows = rng.integers(-(2**63), 2**63, 150), []
+    for changed in range(40):
+        other = np.unique(np.concatenate([base[changed:], rng.integers(-(2**63), 2**63, changed)]))
+        rows.append((len(np.setxor1d(base, other)), *(minhash.odd_sketch(x).tolist() for x in (np.sort(base), other))))
+    df = spark.createDataFrame(rows, "exact long, a array<long>, b array<long>")
+    found = df.select("exact", minhash.least_difference(F.col("a"), F.col("b"))).collect()
+    assert all(exact * 0.8 <= least <= exact for exact, least in found)

@@ -4,7 +4,9 @@ Each text's set of word shingles gets ``MINIMA`` minimum hashes. Sets that agree
 in all minima of a band become candidates. Of every minimum only ``BITS`` low bits
 are kept, packed into a signature; counting the bits in which two signatures
 differ, and correcting for those that agree by chance, estimates how alike the sets
-are. What may be alike enough is then confirmed on the full sets.
+are. An odd sketch beside it tells how many shingles two sets differ in at least,
+which rules out nearly all pairs that are just not alike enough. The rest is then
+confirmed on the full sets.
 
 Two rounds keep the number of pairs small where very many texts are alike. First
 each set is compared with a few others only: of the smallest members of its
@@ -32,6 +34,8 @@ FIRST_PARTNERS = 8
 #: Standard errors that an estimate may lie below the wanted similarity.
 MARGIN = 5
 _PLANE = -(-MINIMA // 64)  # 64-bit numbers for one bit of each minimum
+#: 64-bit numbers in an odd sketch.
+SKETCH = 16
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 2**31, MINIMA, np.uint32) * 2 + 1
@@ -67,6 +71,20 @@ def pack_low_bits(least: np.ndarray) -> np.ndarray:
     return np.packbits(planes, axis=1, bitorder="little").view(np.int64).ravel()
 
 
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that each tell whether an odd number of the set's shingles fall on it.
+
+    Shingles that two sets share cancel out. So where their sketches differ, each
+    bit stands for at least one shingle that only one of the sets has."""
+    odd = np.bincount(shingles & (SKETCH * 64 - 1), minlength=SKETCH * 64) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def least_difference(a: Column, b: Column) -> Column:
+    """The number of shingles that only one of two sets has, or less, by their sketches."""
+    return sum((F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(SKETCH)), F.lit(0))
+
+
 def estimated_similarity(a: Column, b: Column) -> Column:
     """How alike two sets are by their signatures, without chance agreement."""
     differing = [F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k))) for k in range(BITS * _PLANE)]
@@ -84,9 +102,10 @@ def least_estimate(similarity: float) -> float:
 
 def signatures(documents: DataFrame, shingle_words: int, id_column: str, text_column: str) -> DataFrame:
     """Per row: id, name (a 128-bit digest of its set; null for no words),
-    n_shingles, signature and bands, a hash for each band's minima."""
+    n_shingles, signature, sketch and bands, a hash for each band's minima."""
     schema = T.StructType().add("id", documents.schema[id_column].dataType).add("name", "binary").add("n_shingles", "long")
-    schema = schema.add("signature", T.ArrayType(T.LongType())).add("bands", T.ArrayType(T.LongType()))
+    for name in ("signature", "sketch", "bands"):
+        schema = schema.add(name, T.ArrayType(T.LongType()))
 
     def sign(batches):
         for batch in batches:
@@ -94,13 +113,13 @@ def signatures(documents: DataFrame, shingle_words: int, id_column: str, text_co
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), shingle_words)
                 if not len(shingles):
-                    rows.append((None, 0, None, None))
+                    rows.append((None, 0, None, None, None))
                     continue
                 least = minima(shingles)
                 bands = [xxhash.xxh3_64_intdigest(band.tobytes(), k) for k, band in enumerate(least.reshape(BANDS, ROWS))]
-                rows.append((xxhash.xxh3_128_digest(shingles.tobytes()), len(shingles), pack_low_bits(least), np.array(bands, np.uint64).view(np.int64)))
+                rows.append((xxhash.xxh3_128_digest(shingles.tobytes()), len(shingles), pack_low_bits(least), odd_sketch(shingles), np.array(bands, np.uint64).view(np.int64)))
             if rows:
-                kinds = pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())
+                kinds = pa.binary(), pa.int64(), *[pa.list_(pa.int64())] * 3
                 yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], schema.names)
 
     return documents.select(F.col(id_column), F.col(text_column).cast("string")).mapInArrow(sign, schema)
@@ -138,17 +157,19 @@ def near_duplicates(
     one, unless all its ids are null. Other columns are ignored.
     """
     rows = stored(documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.monotonically_increasing_id().alias("row")).select(F.struct("id", "row").alias("id"), "row", "text"), f"{folder}/rows")
-    own = stored(signatures(rows, shingle_words, "id", "text").select("id.*", "name", "n_shingles", "signature", "bands"), f"{folder}/signatures")
+    own = stored(signatures(rows, shingle_words, "id", "text").select("id.*", "name", "n_shingles", "signature", "sketch", "bands"), f"{folder}/signatures")
     first = own.where("name is not null").groupBy("name").agg(F.min("row").alias("set"), F.min("id").alias("least"))
-    sets = stored(first.join(own.select(F.col("row").alias("set"), "n_shingles", "signature", "bands"), "set").withColumn("row", F.col("set")), f"{folder}/distinct")
+    sets = stored(first.join(own.select(F.col("row").alias("set"), "n_shingles", "signature", "sketch", "bands"), "set").withColumn("row", F.col("set")), f"{folder}/distinct")
 
     # A band's hash takes its number as a seed, so one column names the bucket.
     members = sets.select("set", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last")
     members = stored(members.join(buckets, "bucket").select("bucket", "set", "first"), f"{folder}/members")
-    marks = sets.select("set", "n_shingles", "signature")
-    of = lambda side: marks.select(F.col("set").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("signature").alias(f"signature_{side}"))
+    marks = sets.select("set", "n_shingles", "signature", "sketch")
+    of = lambda side: marks.select(F.col("set").alias(side), F.col("n_shingles").alias(f"n_{side}"), *(F.col(c).alias(f"{c}_{side}") for c in ("signature", "sketch")))
     near = (F.least("n_a", "n_b") >= F.lit(similarity) * F.greatest("n_a", "n_b") - 1e-9) & (estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= least_estimate(similarity))
+    # Sets of n_a and n_b shingles, d of them in one set only, share (n_a + n_b - d) / 2 of (n_a + n_b + d) / 2.
+    near &= least_difference(F.col("sketch_a"), F.col("sketch_b")) * (1 + similarity) <= (F.col("n_a") + F.col("n_b")) * (1 - similarity) + 1e-6
     met = members.where("first < set").groupBy(F.col("set").alias("b"), "first").count()
     often = F.slice(F.sort_array(F.collect_list(F.struct("count", -F.col("first"))), asc=False), 1, FIRST_PARTNERS)  # of one for each band at most
     stars = met.groupBy("b").agg(often.alias("often")).select("b", F.explode("often").alias("a")).select((-F.col("a.col2")).alias("a"), "b")
@@ -161,7 +182,7 @@ def near_duplicates(
     sizes = grouped.groupBy("bucket", "group").count()
     split = sizes.groupBy("bucket").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("n")).where("n > 1")
     open_ = stored(grouped.join(split.select("bucket", "largest"), "bucket").join(marks, "set"), f"{folder}/open")
-    side = lambda name: open_.select("bucket", F.col("set").alias(name), F.col("group").alias(f"group_{name}"), F.col("n_shingles").alias(f"n_{name}"), F.col("signature").alias(f"signature_{name}"), F.col("largest").alias(f"largest_{name}"))
+    side = lambda name: open_.select("bucket", F.col("set").alias(name), F.col("group").alias(f"group_{name}"), F.col("n_shingles").alias(f"n_{name}"), F.col("signature").alias(f"signature_{name}"), F.col("sketch").alias(f"sketch_{name}"), F.col("largest").alias(f"largest_{name}"))
     once = (F.col("group_b") == F.col("largest_b")) | (F.col("a") < F.col("b"))
     crossing = side("a").where("group_a != largest_a").join(side("b"), "bucket").where((F.col("group_a") != F.col("group_b")) & once & near)
     more = _confirmed(crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), rows, sets, similarity, shingle_words, f"{folder}/crossing")
